@@ -20,9 +20,8 @@ tokens below, which is what a pandas-based reader treats as missing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,31 +42,40 @@ class SchemaDriftError(ValueError):
     """A bar object's header does not fit the expected schema."""
 
 
-def _open_head(uri: str, nbytes: int) -> bytes:
-    import pyarrow.fs as pafs
+def _header_reader(base: str, sep: str, encoding: str, nbytes: int = HEADER_BYTES):
+    """A self-contained function (shipped to Python workers by value) that
+    maps batches of object keys to their header column lists."""
 
-    if uri.startswith("file:"):
-        path = uri[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        fs = pafs.LocalFileSystem()
-    else:
-        if uri.startswith("s3a://") or uri.startswith("s3n://"):
-            uri = "s3://" + uri.split("://", 1)[1]
-        fs, path = pafs.FileSystem.from_uri(uri)
-    with fs.open_input_stream(path) as stream:
-        return stream.read(nbytes)
+    def open_head(uri: str) -> bytes:
+        import pyarrow.fs as pafs
 
+        if uri.startswith("file:"):
+            path = uri[len("file:"):]
+            while path.startswith("//"):
+                path = path[1:]
+            fs = pafs.LocalFileSystem()
+        else:
+            if uri.startswith("s3a://") or uri.startswith("s3n://"):
+                uri = "s3://" + uri.split("://", 1)[1]
+            fs, path = pafs.FileSystem.from_uri(uri)
+        with fs.open_input_stream(path) as stream:
+            return stream.read(nbytes)
 
-def parse_header(head: bytes, sep: str = ",", encoding: str = "utf-8") -> list[str]:
-    """Column names from the first line of an object's bytes ([] when empty)."""
-    import csv
+    def parse(head: bytes) -> list[str]:
+        import csv
 
-    text = head.decode(encoding, errors="replace").lstrip("\ufeff")
-    if not text:
-        return []
-    first = text.splitlines()[0]
-    return next(csv.reader([first], delimiter=sep)) if first else []
+        text = head.decode(encoding, errors="replace").lstrip("\ufeff")
+        first = text.splitlines()[0] if text else ""
+        return next(csv.reader([first], delimiter=sep)) if first else []
+
+    def headers(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            cols = [parse(open_head(f"{base}/{k}")) for k in pdf["object_key"]]
+            yield pd.DataFrame({"object_key": pdf["object_key"], "columns": cols})
+
+    return headers
 
 
 def sniff_headers(
@@ -75,18 +83,11 @@ def sniff_headers(
 ) -> DataFrame:
     """Each object's header column list (``object_key``, ``columns``), read in
     parallel tasks that fetch only the first bytes of every object."""
-    base = qualify(root)
-
-    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            cols = [parse_header(_open_head(f"{base}/{k}", HEADER_BYTES), sep, encoding) for k in pdf["object_key"]]
-            yield pd.DataFrame({"object_key": pdf["object_key"], "columns": cols})
-
     parts = max(1, spark.sparkContext.defaultParallelism)
     return (
         keys.select("object_key")
         .repartition(parts)
-        .mapInPandas(headers, "object_key string, columns array<string>")
+        .mapInPandas(_header_reader(qualify(root), sep, encoding), "object_key string, columns array<string>")
     )
 
 
