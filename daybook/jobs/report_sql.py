@@ -1,6 +1,43 @@
 """DuckDB statements of what the report jobs return, over the input tables
 registered as views under their names.  Tests compare the jobs with them."""
 
+
+def _rounded(x: str) -> str:
+    return f"round_even(({x}) * 100, 0) / 100 + 0.0"
+
+
+
+def clean_bars(source: str = "bars", name: str = "clean") -> str:
+    """CTE: keyed bars of ``source`` with NaN prices as null."""
+    return CLEAN_BARS.replace("FROM bars", f"FROM {source}").replace("clean AS (", f"{name} AS (", 1)
+
+
+def daily(source: str = "bars", name: str = "daily") -> str:
+    """CTEs: the clean bars of ``source`` and their daily rows as ``name``."""
+    return (
+        DAILY.replace("FROM bars", f"FROM {source}")
+        .replace("clean AS (", f"{name}_clean AS (", 1)
+        .replace("FROM clean", f"FROM {name}_clean")
+        .replace("daily AS (", f"{name} AS (", 1)
+    )
+
+
+def report_rows(daily_name: str = "daily", start: str | None = None, name: str = "report") -> str:
+    """CTE: report rows (rounded, with change) of the daily rows ``daily_name``."""
+    where = f"WHERE trade_date >= DATE '{start}'" if start else ""
+    return f"""{name} AS (
+    SELECT isin, trade_date,
+           {_rounded('open_price')} AS open_price,
+           {_rounded('close_price')} AS close_price,
+           {_rounded('low_price')} AS low_price,
+           {_rounded('high_price')} AS high_price,
+           volume,
+           {_rounded('(close_price - prev) / nullif(prev, 0) * 100')} AS change_pct
+    FROM (SELECT *, lag(close_price) OVER (PARTITION BY isin ORDER BY trade_date) AS prev FROM {daily_name})
+    {where}
+)"""
+
+
 # Keyed bars with NaN prices as null.
 CLEAN_BARS = """
 clean AS (
@@ -28,10 +65,6 @@ daily AS (
 )"""
 
 
-def _rounded(x: str) -> str:
-    return f"round_even(({x}) * 100, 0) / 100 + 0.0"
-
-
 def _report(daily_cte: str, start: str) -> str:
     return f"""WITH {daily_cte},
 lagged AS (

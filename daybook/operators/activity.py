@@ -80,9 +80,9 @@ def trading_sessions(bars: DataFrame, gap_minutes: int = 30) -> DataFrame:
             F.lag("_m").over(day).isNull() | (F.col("_m") - F.lag("_m").over(day) >= gap_minutes), 1
         ).otherwise(0),
     )
-    numbered = starts.withColumn(
-        "_session", F.sum("_new").over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    # The default frame (range up to the current row) includes bars with the
+    # same time, so tied bars always share a session whatever their order.
+    numbered = starts.withColumn("_session", F.sum("_new").over(day))
     return (
         numbered.groupBy(F.col(S.ISIN).alias(S.R_ISIN), F.col(S.DATE).alias(S.R_DATE), "_session")
         .agg(

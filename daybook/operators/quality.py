@@ -122,5 +122,5 @@ def redelivery_dedup(bars: DataFrame) -> DataFrame:
         .select(S.SOURCE_KEY, S.INGESTED_AT)
     )
     kept = join_small(bars, latest, [S.SOURCE_KEY, S.INGESTED_AT], "left_semi")
-    return kept.dropDuplicates()
+    return kept.select(*bars.columns).dropDuplicates()
 
