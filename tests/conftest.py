@@ -1,9 +1,7 @@
-"""Shared fixtures: one local Spark session, the table folders, and helpers
-to compare a DataFrame with DuckDB SQL over the same tables."""
+"""Shared fixtures: one local Spark session and the table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 from pathlib import Path
@@ -12,32 +10,19 @@ import pytest
 
 REPO = str(Path(__file__).resolve().parents[1])
 sys.path.insert(0, REPO)
+sys.path.insert(0, str(Path(__file__).resolve().parent))
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)
 
+from helpers import data_dir, make_session
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    from daybook.session import build_session
-
-    checkpoints = tmp_path_factory.mktemp("checkpoints")
-    session = build_session(
-        "daybook-tests",
-        master="local[4]",
-        **{
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(checkpoints),
-            "spark.driver.memory": "4g",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = make_session(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_dir(), "sf0.01")
@@ -48,45 +33,3 @@ def sf0001() -> str:
     return os.path.join(data_dir(), "sf0.001")
 
 
-TABLES = ["bars", "bar_files", "process_ledger", "report_configs", "run_schedule"]
-
-
-def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9) + 0.0
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    if v.__class__.__name__ == "Decimal":
-        return round(float(v), 9) + 0.0
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
-
-
-def normalize(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
-
-
-def assert_same_rows(df, expected_rows, columns=None):
-    """The DataFrame holds exactly the expected rows (as a multiset)."""
-    cols = columns or df.columns
-    got = normalize(df.select(*cols).collect())
-    want = normalize(expected_rows)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

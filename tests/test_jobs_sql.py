@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duckdb_rows
+from helpers import assert_same_rows, data_dir, duckdb_rows
 from daybook.jobs import ledger, ledger_sql, objects, objects_sql, publish, publish_sql, quality, quality_sql
 
 CASES = [

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duckdb_rows
+from helpers import assert_same_rows, data_dir, duckdb_rows
 from daybook.jobs import report as J
 from daybook.jobs import report_sql as Q
 
