@@ -123,6 +123,16 @@ def empty_bars(spark: SparkSession, schema: T.StructType = S.SCANNED_BAR_SCHEMA)
     return spark.createDataFrame([], schema)
 
 
+def glob_paths(root: str, keys: Sequence[str], per_glob: int = 500) -> list[str]:
+    """Glob paths covering the top-level entries (first key segment) of
+    ``keys`` under ``root``, at most ``per_glob`` entries per glob."""
+    base = qualify(root)
+    tops = sorted({k.split("/", 1)[0] for k in keys})
+    return [
+        f"{base}/{{{','.join(tops[i:i + per_glob])}}}" for i in range(0, len(tops), per_glob)
+    ]
+
+
 def read_layout(
     spark: SparkSession,
     root: str,
@@ -133,7 +143,11 @@ def read_layout(
     encoding: str = "utf-8",
 ) -> DataFrame:
     """One CSV scan over objects sharing a header layout, cast by name to
-    ``schema`` plus ``source_key``."""
+    ``schema`` plus ``source_key``.
+
+    The scan lists the top-level entries of the keys by glob and keeps the
+    wanted objects with a filter on the file path, which Spark applies to the
+    file listing itself, so only those objects are opened."""
     base = qualify(root)
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     raw = (
@@ -144,7 +158,9 @@ def read_layout(
         .option("encoding", encoding)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv([f"{base}/{k}" for k in keys])
+        .option("recursiveFileLookup", True)
+        .csv(glob_paths(root, keys))
+        .where(F.col("_metadata.file_path").isin([f"{base}/{k}" for k in keys]))
     )
     present = set(columns)
     return raw.select(
