@@ -21,6 +21,7 @@ SUPPORTED_FORMATS = ("parquet", "csv")
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -156,6 +156,7 @@ def read_layout(
         .option("enforceSchema", False)
         .option("sep", sep)
         .option("encoding", encoding)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)

@@ -18,6 +18,7 @@ from daybook.sinks.versioned import current_version, next_version_path, version_
 
 CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
