@@ -90,12 +90,13 @@ def bar_quarantine(bars: DataFrame) -> DataFrame:
 
 
 def split_bars(bars: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write clean bars and quarantined bars (with their reason) to two tables;
-    every input row lands in exactly one.  Returns both tables read back."""
+    """Write clean bars and quarantined bars (with their reason) to two new
+    tables; every input row lands in exactly one.  Returns both tables read
+    back."""
     tagged = tag_quarantine(bars)
     spark = bars.sparkSession
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean_path)
+    tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
 
 

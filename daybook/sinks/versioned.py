@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 _VERSION_RE = re.compile(r"^v=(\d+)$")
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -24,13 +25,13 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists at ``path`` (any Hadoop file system)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write has committed, ascending."""
-    fs, hroot = _fs(spark, root)
+    fs, hroot = filesystem(spark, root)
     if not fs.exists(hroot) or not fs.getFileStatus(hroot).isDirectory():
         return []
     jvm = spark.sparkContext._jvm
@@ -46,6 +47,23 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version}"
 
 
+def current_path(spark: SparkSession, root: str) -> str:
+    """The folder of the current version; an error when none has committed."""
+    v = current_version(spark, root)
+    if v is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return version_path(root, v)
+
+
+def commit_version(spark: SparkSession, root: str, write) -> str:
+    """Write the next version of ``root`` with ``write(path)`` (a Spark write
+    in ``errorifexists`` mode) and return its path.  Earlier versions are
+    left in place; readers switch when the write commits."""
+    target = next_version_path(spark, root)
+    write(target)
+    return target
+
+
 def current_version(spark: SparkSession, root: str) -> int | None:
     """The current version number, or None when nothing has committed."""
     versions = committed_versions(spark, root)
@@ -54,7 +72,7 @@ def current_version(spark: SparkSession, root: str) -> int | None:
 
 def next_version_path(spark: SparkSession, root: str) -> str:
     """Where the next full replacement of ``root`` is written."""
-    fs, hroot = _fs(spark, root)
+    fs, hroot = filesystem(spark, root)
     taken = [-1]
     if fs.exists(hroot):
         for status in fs.listStatus(hroot):

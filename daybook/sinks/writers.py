@@ -1,8 +1,10 @@
 """Report writers: CSV and Parquet by configured format, run-stamped output
 keys, and exports partitioned by trade date.
 
-Spark writes a folder of part files for each output key; readers take the
-folder as one table.  Writes replace earlier content at the target.
+Each output key is a versioned folder (``<key>/v=<n>/`` holding Spark's part
+files, see ``daybook.sinks.versioned``).  Writing to a key again commits a
+new version, which replaces the earlier content for every reader; nothing
+that an earlier run wrote is deleted.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import types as T
 
 from daybook import schemas as S
 from daybook.functions.dates import as_timestamp, strftime_column
+from daybook.sinks.versioned import commit_version, current_path
 
 # Output formats a report can be written in.
 SUPPORTED_FORMATS = ("parquet", "csv")
@@ -59,15 +62,20 @@ def check_format(fmt: str) -> str:
     return fmt
 
 
-def write_report(df: DataFrame, path: str, fmt: str) -> None:
-    """Write ``df`` to ``path`` in ``fmt``, replacing what was there.  An
-    unsupported format raises before anything is written."""
+def write_report(df: DataFrame, path: str, fmt: str) -> str:
+    """Write ``df`` under the key ``path`` in ``fmt`` as a new version that
+    replaces what readers saw there.  An unsupported format raises before
+    anything is written.  Returns the version folder written."""
     check_format(fmt)
-    writer = df.write.mode("overwrite")
-    if fmt == "csv":
-        writer.options(**CSV_WRITE_OPTIONS).csv(path)
-    else:
-        writer.parquet(path)
+
+    def write(target: str) -> None:
+        writer = df.write.mode("errorifexists")
+        if fmt == "csv":
+            writer.options(**CSV_WRITE_OPTIONS).csv(target)
+        else:
+            writer.parquet(target)
+
+    return commit_version(df.sparkSession, path, write)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -81,21 +89,41 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def read_report(spark: SparkSession, path: str, fmt: str, schema: T.StructType = S.REPORT_SCHEMA) -> DataFrame:
-    """Read a written report back with its schema."""
+    """Read the current version of a written report with its schema."""
     check_format(fmt)
+    folder = current_path(spark, path)
     if fmt == "csv":
-        return spark.read.schema(schema).options(**CSV_WRITE_OPTIONS).csv(path)
-    return spark.read.parquet(path)
-
-
-def write_partitioned_by_date(df: DataFrame, path: str, date_col: str = S.R_DATE) -> None:
-    """Write one folder per ``date_col`` value, replacing only the folders of
-    dates present in ``df`` (dynamic partition overwrite); other dates keep
-    their folders."""
-    (
-        df.repartition(date_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
-        .parquet(path)
-    )
+        return spark.read.schema(schema).options(**CSV_WRITE_OPTIONS).csv(folder)
+    return spark.read.parquet(folder)
+
+
+def write_partitioned_by_date(df: DataFrame, path: str, date_col: str = S.R_DATE) -> str:
+    """Write one folder per ``date_col`` value as a new version of the export.
+    Reading the export (``read_partitioned_by_date``) takes each date from the
+    newest version holding it, so dates present in ``df`` are replaced and
+    other dates keep their folders."""
+
+    def write(target: str) -> None:
+        df.repartition(date_col).write.mode("errorifexists").partitionBy(date_col).parquet(target)
+
+    return commit_version(df.sparkSession, path, write)
+
+
+def read_partitioned_by_date(spark: SparkSession, path: str, date_col: str = S.R_DATE) -> DataFrame:
+    """The export as one table: for every date, the rows of the newest
+    committed version that has a folder for it.
+
+    The (version, date) pairs come from a scan of the partition values only;
+    there is one per date folder, a bound set by the calendar, so the pairs
+    are broadcast back."""
+    from daybook.sinks.versioned import committed_versions, version_path
+
+    versions = committed_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no committed export under {path}")
+    parts = [spark.read.parquet(version_path(path, v)).withColumn("_version", F.lit(v)) for v in versions]
+    every = parts[0]
+    for p in parts[1:]:
+        every = every.unionByName(p)
+    newest = every.select(date_col, "_version").distinct().groupBy(date_col).agg(F.max("_version").alias("_version"))
+    return every.join(F.broadcast(newest), [date_col, "_version"], "left_semi").drop("_version")

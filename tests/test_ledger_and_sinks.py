@@ -16,6 +16,7 @@ from daybook.sinks.writers import (
     UnsupportedFormatError,
     output_key,
     read_report,
+    read_partitioned_by_date,
     write_partitioned_by_date,
     write_report,
 )
@@ -114,8 +115,8 @@ def test_writers_round_trip_and_replace(spark, tmp_path, fmt):
 
 def test_parquet_keeps_target_names(spark, tmp_path):
     renamed = S.rename_columns(report_rows(spark), S.target_renames({"ch_prev_clos": "change_prev_closing_%", "isin": "ISIN"}))
-    write_report(renamed, str(tmp_path / "r.parquet"), "parquet")
-    assert spark.read.parquet(str(tmp_path / "r.parquet")).columns[-1] == "change_prev_closing_%"
+    written = write_report(renamed, str(tmp_path / "r.parquet"), "parquet")
+    assert spark.read.parquet(written).columns[-1] == "change_prev_closing_%"
 
 
 def test_unknown_format_is_refused_before_writing(spark, tmp_path):
@@ -134,7 +135,7 @@ def test_partitioned_export_replaces_only_written_dates(spark, tmp_path):
     write_partitioned_by_date(report, path)
     update = report.where(F.col("trade_date") == D(2024, 1, 3)).limit(1).withColumn("volume", F.lit(99).cast("bigint"))
     write_partitioned_by_date(update, path)
-    back = spark.read.parquet(path)
+    back = read_partitioned_by_date(spark, path)
     assert back.where(F.col("trade_date") == D(2024, 1, 2)).count() == 1
     assert [r["volume"] for r in back.where(F.col("trade_date") == D(2024, 1, 3)).collect()] == [99]
 
