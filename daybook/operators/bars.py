@@ -49,20 +49,16 @@ def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def order_struct(value: Column | str) -> Column:
     """Position of a bar in its day's order, carrying ``value``; null when
-    ``value`` is null.  ``min`` of it is the first bar, ``max`` the last."""
+    ``value`` is null.  ``min`` of it is the first bar, ``max`` the last.
+    When the value is the start price itself, the price is the tiebreak."""
+    name = value if isinstance(value, str) else None
     v = F.col(value) if isinstance(value, str) else value
     t = F.col(S.TIME)
-    p = F.col(S.START_PRICE)
-    return F.when(
-        v.isNotNull(),
-        F.struct(
-            t.isNull().alias("t_null"),
-            t.alias("t"),
-            p.isNull().alias("p_null"),
-            p.alias("p"),
-            v.alias("v"),
-        ),
-    )
+    fields = [t.isNull().alias("t_null"), t.alias("t")]
+    if name != S.START_PRICE:
+        p = F.col(S.START_PRICE)
+        fields += [p.isNull().alias("p_null"), p.alias("p")]
+    return F.when(v.isNotNull(), F.struct(*fields, v.alias("v")))
 
 
 def first_value(value: str = S.START_PRICE) -> Column:

@@ -74,7 +74,7 @@ def test_row_order_and_partitioning_do_not_matter(spark):
     assert_same_rows(report, doubled)
 
 
-def test_reference_mode_gives_infinity_on_zero_previous_close(spark):
+def test_infinite_change_mode_on_zero_previous_close(spark):
     report = R.daily_report(bars_frame(spark, EDGE_BARS), start="2022-03-22", on_zero="inf")
     row = report.where((F.col("isin") == "C") & (F.col("trade_date") == D(2022, 3, 23))).first()
     assert row["change_pct"] == math.inf
