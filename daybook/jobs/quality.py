@@ -31,9 +31,12 @@ def bar_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.bar_quality_audit(_bars(spark, tables_dir))
 
 
-def bar_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined bars with their reason."""
-    return Q.bar_quarantine(_bars(spark, tables_dir))
+def bar_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the bars into a clean table and a quarantine table (every row in
+    exactly one) and return the quarantined rows with their reason."""
+    root = out_dir or work_dir(spark, "quarantine")
+    _, quarantined = Q.split_bars(_bars(spark, tables_dir), f"{root}/clean", f"{root}/quarantined")
+    return quarantined.select(*S.BAR_COLUMNS, S.SOURCE_KEY, "reason")
 
 
 def redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

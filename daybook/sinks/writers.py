@@ -56,6 +56,13 @@ def output_key(trg_key: str, run_ts: str | dt.datetime, date_format: str, fmt: s
     return f"{trg_key}{as_timestamp(run_ts).strftime(date_format)}.{fmt}"
 
 
+def format_from_key(key: str) -> str:
+    """The output format named by a key's extension (``.parquet`` or ``.csv``,
+    case-sensitive); any other extension is refused."""
+    fmt = key.rstrip("/").rsplit(".", 1)[-1] if "." in key.rsplit("/", 1)[-1] else ""
+    return check_format(fmt)
+
+
 def check_format(fmt: str) -> str:
     if fmt not in SUPPORTED_FORMATS:
         raise UnsupportedFormatError(f"unsupported output format {fmt!r}; use one of {SUPPORTED_FORMATS}")

@@ -20,6 +20,7 @@ tokens below, which is what a pandas-based reader treats as missing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,8 @@ MISSING_TOKENS = [
 
 HEADER_BYTES = 64 * 1024
 
+log = logging.getLogger(__name__)
+
 
 class SchemaDriftError(ValueError):
     """A bar object's header does not fit the expected schema."""
@@ -232,3 +235,15 @@ def layout_problems(layouts: DataFrame, required: Sequence[str] = S.REQUIRED_BAR
     """Layouts lacking a required column, with the missing names."""
     missing = F.array_except(F.array(*[F.lit(c) for c in required]), F.col("columns"))
     return layouts.withColumn("missing_columns", missing).where(F.size("missing_columns") > 0)
+
+
+def warn_on_drift(layouts: DataFrame, required: Sequence[str] = S.REQUIRED_BAR_COLUMNS) -> list:
+    """Log a warning for every layout lacking a required column and return
+    those layouts (a handful of rows: one per distinct header)."""
+    problems = layout_problems(layouts, required).collect()
+    for row in problems:
+        log.warning(
+            "%d objects (keys %s to %s) lack columns %s: header %s",
+            row["objects"], row["first_key_date"], row["last_key_date"], row["missing_columns"], row["columns"],
+        )
+    return problems

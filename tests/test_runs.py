@@ -195,3 +195,29 @@ def test_backfill_in_chunks_resumes(spark, tmp_path, bucket):
     assert [r.plan.pending for _, r in chunks][0] == [D(2022, 3, 22), D(2022, 3, 23)]
     again = inc.backfill_in_chunks(spark, JOB, bucket, target, D(2023, 3, 27), dt.datetime(2023, 3, 27, 7), chunk_days=2)
     assert again == []
+
+
+def test_command_line_run(spark, tmp_path, bucket, capsys):
+    import json
+
+    from daybook.__main__ import main
+
+    target = str(tmp_path / "target")
+    code = main([
+        "run", "--source", bucket, "--target", target, "--first-date", "2022-03-22",
+        "--as-of", "2023-03-27", "--run-ts", "2023-03-27T06:00:00", "--trg-key", "out/cli_",
+    ])
+    assert code == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert out["pending"] == ["2022-03-22", "2022-03-23"]
+    assert out["output_key"] == "out/cli_20230327_060000.parquet" and out["recorded"]
+
+
+def test_output_format_from_key():
+    from daybook.sinks.writers import format_from_key
+
+    assert format_from_key("exports/report_20250101.csv") == "csv"
+    assert format_from_key("a/b.parquet") == "parquet"
+    for bad in ("a/b.txt", "a/b.CSV", "a/report_%Y-%m-%d", "a.csv/b"):
+        with pytest.raises(UnsupportedFormatError):
+            format_from_key(bad)
