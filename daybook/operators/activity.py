@@ -69,27 +69,27 @@ def trading_sessions(bars: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each instrument-day into sessions: a new session starts at the
     first bar and at every bar ``gap_minutes`` or more after the previous one.
 
-    The window is per instrument and day, so one partition holds at most one
-    trading day of one instrument."""
+    Sessions depend only on the distinct bar times, so bars are first reduced
+    to one row per instrument, day and time (count and volume, partial
+    aggregation per task); the window then runs over at most one row per
+    minute of an instrument-day, however many bars share a minute."""
     keyed = drop_null_keys(bars).where(F.col(S.TIME).isNotNull())
+    minutes = keyed.groupBy(S.ISIN, S.DATE, S.TIME).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(S.TRADED_VOLUME).alias("_v")
+    )
     day = Window.partitionBy(S.ISIN, S.DATE).orderBy(S.TIME)
-    minute = bar_minute_of_day()
-    starts = keyed.withColumn("_m", minute).withColumn(
-        "_new",
-        F.when(
-            F.lag("_m").over(day).isNull() | (F.col("_m") - F.lag("_m").over(day) >= gap_minutes), 1
-        ).otherwise(0),
+    gap = F.col("_m") - F.lag("_m").over(day)
+    starts = minutes.withColumn("_m", bar_minute_of_day()).withColumn(
+        "_new", F.when(F.lag("_m").over(day).isNull() | (gap >= gap_minutes), 1).otherwise(0)
     )
-    # The default frame (range up to the current row) includes bars with the
-    # same time, so tied bars always share a session whatever their order.
     numbered = starts.withColumn("_session", F.sum("_new").over(day))
     return (
         numbered.groupBy(F.col(S.ISIN).alias(S.R_ISIN), F.col(S.DATE).alias(S.R_DATE), "_session")
         .agg(
             F.min(S.TIME).alias("session_start"),
             F.max(S.TIME).alias("session_end"),
-            F.count(F.lit(1)).alias("bar_count"),
-            total_volume().alias(S.R_VOLUME),
+            F.sum("_n").alias("bar_count"),
+            F.coalesce(F.sum("_v"), F.lit(0).cast("bigint")).alias(S.R_VOLUME),
         )
         .drop("_session")
     )

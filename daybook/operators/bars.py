@@ -132,17 +132,14 @@ def daily_volume(bars: DataFrame) -> DataFrame:
 def window_open_close(bars: DataFrame) -> DataFrame:
     """Every kept bar with its day's opening and closing start price.
 
-    A window over the instrument-day with no ordering: the whole day is the
-    frame, so no per-row running state is needed."""
-    day = Window.partitionBy(*DAY_KEYS)
-    return (
-        clean_bars(bars)
-        .select(*S.BAR_COLUMNS)
-        .withColumns({
-            "opening_price": F.min(order_struct(S.START_PRICE)).over(day).getField("v"),
-            "closing_price": F.max(order_struct(S.START_PRICE)).over(day).getField("v"),
-        })
+    The open and close come from the daily aggregation (partial aggregation
+    per task) and are joined back on (instrument, day); a day with very many
+    bars is a skewed join partition, which adaptive execution splits."""
+    kept = clean_bars(bars).select(*S.BAR_COLUMNS)
+    day = kept.groupBy(*DAY_KEYS).agg(
+        first_value().alias("opening_price"), last_value().alias("closing_price")
     )
+    return kept.join(day, DAY_KEYS).select(*S.BAR_COLUMNS, "opening_price", "closing_price")
 
 
 def time_order(bars: DataFrame) -> DataFrame:
