@@ -145,8 +145,27 @@ def window_open_close(bars: DataFrame) -> DataFrame:
 def time_order(bars: DataFrame) -> DataFrame:
     """Every kept bar with ``bar_rank``: 1 + the number of bars of its
     instrument-day that sort strictly before it by time (null last), then
-    start price (null last).  Equal bars share a rank."""
-    day = Window.partitionBy(*DAY_KEYS).orderBy(
-        F.col(S.TIME).asc_nulls_last(), F.col(S.START_PRICE).asc_nulls_last()
+    start price (null last).  Equal bars share a rank.
+
+    Ranks depend only on how many bars share each (time, price) position, so
+    the window runs over the distinct positions with their counts (repeated
+    copies collapse in the partial aggregation) and ranks are joined back."""
+    kept = clean_bars(bars).select(*S.BAR_COLUMNS)
+    order = [F.col(S.TIME).asc_nulls_last(), F.col(S.START_PRICE).asc_nulls_last()]
+    before = Window.partitionBy(*DAY_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    positions = (
+        kept.groupBy(*DAY_KEYS, S.TIME, S.START_PRICE)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("bar_rank", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int"))
+        .select(
+            F.col(S.ISIN).alias("_i"), F.col(S.DATE).alias("_d"),
+            F.col(S.TIME).alias("_t"), F.col(S.START_PRICE).alias("_p"), "bar_rank",
+        )
+    )
+    cond = (
+        (F.col(S.ISIN) == F.col("_i"))
+        & (F.col(S.DATE) == F.col("_d"))
+        & F.col(S.TIME).eqNullSafe(F.col("_t"))
+        & F.col(S.START_PRICE).eqNullSafe(F.col("_p"))
     )
-    return clean_bars(bars).select(*S.BAR_COLUMNS).withColumn("bar_rank", F.rank().over(day))
+    return kept.join(positions, cond).select(*S.BAR_COLUMNS, "bar_rank")
