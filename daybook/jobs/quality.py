@@ -59,6 +59,11 @@ def trading_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.trading_sessions(_bars(spark, tables_dir))
 
 
+def instrument_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading days inside each instrument's active range without its bars."""
+    return A.instrument_day_gaps(_bars(spark, tables_dir))
+
+
 def approx_distinct_instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated instruments per day."""
     return X.approx_distinct_instruments(_bars(spark, tables_dir))

@@ -11,6 +11,14 @@ SELECT ISIN AS isin, min(Date) AS first_date, max(Date) AS last_date,
        CAST(coalesce(sum(TradedVolume), 0) AS BIGINT) AS total_volume
 FROM bars WHERE ISIN IS NOT NULL AND Date IS NOT NULL GROUP BY ISIN"""
 
+INSTRUMENT_DAY_GAPS_SQL = """
+WITH actual AS (SELECT DISTINCT ISIN AS isin, Date AS d FROM bars WHERE ISIN IS NOT NULL AND Date IS NOT NULL),
+calendar AS (SELECT DISTINCT d FROM actual),
+spans AS (SELECT isin, min(d) AS lo, max(d) AS hi FROM actual GROUP BY isin)
+SELECT s.isin, c.d AS gap_date
+FROM spans s JOIN calendar c ON c.d BETWEEN s.lo AND s.hi
+WHERE NOT EXISTS (SELECT 1 FROM actual a WHERE a.isin = s.isin AND a.d = c.d)"""
+
 # Clean bars with a parseable HH:mm time, as minutes since midnight.
 TIMED_BARS = CLEAN_BARS + """,
 timed AS (

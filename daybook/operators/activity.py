@@ -93,3 +93,22 @@ def trading_sessions(bars: DataFrame, gap_minutes: int = 30) -> DataFrame:
         )
         .drop("_session")
     )
+
+
+def instrument_day_gaps(bars: DataFrame) -> DataFrame:
+    """Trading days inside each instrument's active range (first to last day
+    with bars) on which it has no bars, with the instrument's previous day
+    with bars.  A trading day is a day on which any instrument has bars.
+
+    Each instrument's calendar range is exploded (bounded by its active span
+    in days), kept where it is a trading day (an equi-join with the trading
+    calendar, broadcast: one row per calendar day) and anti-joined with the
+    instrument's actual days."""
+    keyed = drop_null_keys(bars)
+    actual = keyed.select(F.col(S.ISIN).alias(S.R_ISIN), F.col(S.DATE).alias("gap_date")).distinct()
+    calendar = keyed.select(F.col(S.DATE).alias("gap_date")).distinct()
+    spans = actual.groupBy(S.R_ISIN).agg(F.min("gap_date").alias("_first"), F.max("gap_date").alias("_last"))
+    expected = spans.select(S.R_ISIN, F.explode(F.sequence("_first", "_last")).alias("gap_date"))
+    trading = expected.join(F.broadcast(calendar), "gap_date", "left_semi")
+    gaps = trading.join(actual, [S.R_ISIN, "gap_date"], "left_anti")
+    return gaps.select(S.R_ISIN, "gap_date")

@@ -28,6 +28,7 @@ CASES = [
     ("files_for_dates", objects.files_for_dates, objects_sql.FILES_FOR_DATES_SQL),
     ("late_file_audit", objects.late_file_audit, objects_sql.LATE_FILE_AUDIT_SQL),
     ("instrument_activity", quality.instrument_activity, quality_sql.INSTRUMENT_ACTIVITY_SQL),
+    ("instrument_day_gaps", quality.instrument_day_gaps, quality_sql.INSTRUMENT_DAY_GAPS_SQL),
     ("intraday_interval_bars", quality.intraday_interval_bars, quality_sql.INTRADAY_INTERVAL_BARS_SQL),
     ("trading_sessions", quality.trading_sessions, quality_sql.TRADING_SESSIONS_SQL),
     ("bar_quality_audit", quality.bar_quality_audit, quality_sql.BAR_QUALITY_AUDIT_SQL),
