@@ -100,3 +100,12 @@ def report_table_upsert(spark: SparkSession, tables_dir: str, table_dir: str | N
     table.load(daily_report(on_time, start=REPORT_START).withColumn("last_load", F.lit("initial")))
     table.merge(RS.restate_late_dates(bars, listing, REPORT_START).withColumn("last_load", F.lit("restated")))
     return table.read()
+
+
+def report_run_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late objects change in the report: the report over on-time
+    objects compared with the report over all objects."""
+    bars = _bars(spark, tables_dir)
+    late = late_objects(read_table(spark, tables_dir, BAR_FILES)).withColumnRenamed("object_key", S.SOURCE_KEY)
+    on_time = join_small(bars, late, S.SOURCE_KEY, "left_anti")
+    return RS.report_diff(daily_report(on_time, start=REPORT_START), daily_report(bars, start=REPORT_START))

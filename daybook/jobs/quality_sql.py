@@ -112,3 +112,18 @@ SELECT *, 'initial' AS last_load FROM initial
 WHERE NOT EXISTS (SELECT 1 FROM restated r WHERE r.isin = initial.isin AND r.trade_date = initial.trade_date)
 UNION ALL
 SELECT *, 'restated' AS last_load FROM restated"""
+
+REPORT_RUN_DIFF_SQL = RESTATED + f""",
+ontime AS (SELECT * FROM bars WHERE source_key NOT IN (SELECT object_key FROM late)),
+{daily('ontime', 'ontime_daily')},
+{report_rows('ontime_daily', '2024-01-02', 'initial')},
+{report_rows('daily', '2024-01-02', 'final')}
+SELECT coalesce(o.isin, n.isin) AS isin, coalesce(o.trade_date, n.trade_date) AS trade_date,
+       CASE WHEN o.isin IS NULL THEN 'added' WHEN n.isin IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.open_price, o.close_price, o.low_price, o.high_price, o.volume, o.change_pct,
+       n.open_price, n.close_price, n.low_price, n.high_price, n.volume, n.change_pct
+FROM initial o FULL OUTER JOIN final n ON o.isin = n.isin AND o.trade_date = n.trade_date
+WHERE o.isin IS NULL OR n.isin IS NULL
+   OR o.open_price IS DISTINCT FROM n.open_price OR o.close_price IS DISTINCT FROM n.close_price
+   OR o.low_price IS DISTINCT FROM n.low_price OR o.high_price IS DISTINCT FROM n.high_price
+   OR o.volume IS DISTINCT FROM n.volume OR o.change_pct IS DISTINCT FROM n.change_pct"""

@@ -59,3 +59,26 @@ def upsert(table: DataFrame, updates: DataFrame, keys: Sequence[str] = REPORT_KE
     same updates again changes nothing."""
     kept = table.join(updates.select(*keys), list(keys), "left_anti")
     return kept.unionByName(updates.select(*table.columns))
+
+
+def report_diff(old: DataFrame, new: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
+    """Rows that differ between two reports on the same keys: ``added`` (only
+    in ``new``), ``removed`` (only in ``old``) or ``changed`` (any measure
+    differs, nulls compared as values), with both versions' measures."""
+    measures = [c for c in old.columns if c not in keys]
+    o = old.select(*keys, *[F.col(c).alias(f"old_{c}") for c in measures]).withColumn("_in_old", F.lit(True))
+    n = new.select(*keys, *[F.col(c).alias(f"new_{c}") for c in measures]).withColumn("_in_new", F.lit(True))
+    joined = o.join(n, list(keys), "full_outer")
+    same = F.lit(True)
+    for c in measures:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    change = (
+        F.when(F.col("_in_old").isNull(), F.lit("added"))
+        .when(F.col("_in_new").isNull(), F.lit("removed"))
+        .when(~same, F.lit("changed"))
+    )
+    return (
+        joined.withColumn("change", change)
+        .where(F.col("change").isNotNull())
+        .select(*keys, "change", *[f"old_{c}" for c in measures], *[f"new_{c}" for c in measures])
+    )

@@ -36,6 +36,7 @@ CASES = [
     ("redelivery_dedup", quality.redelivery_dedup, quality_sql.REDELIVERY_DEDUP_SQL),
     ("restate_late_dates", quality.restate_late_dates, quality_sql.RESTATE_LATE_DATES_SQL),
     ("report_table_upsert", quality.report_table_upsert, quality_sql.REPORT_TABLE_UPSERT_SQL),
+    ("report_run_diff", quality.report_run_diff, quality_sql.REPORT_RUN_DIFF_SQL),
     ("csv_sink", publish.csv_sink, publish_sql.CSV_SINK_SQL),
     ("parquet_sink", publish.parquet_sink, publish_sql.PARQUET_SINK_SQL),
     ("sink_by_extension", publish.sink_by_extension, publish_sql.SINK_BY_EXTENSION_SQL),

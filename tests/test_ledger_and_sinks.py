@@ -162,3 +162,18 @@ def test_keyed_table_merge_is_idempotent(spark, tmp_path):
     assert sorted(table.read().collect()) == once
     assert len(once) == 4
     assert {r["volume"] for r in once if r["trade_date"] == D(2024, 1, 3) and r["isin"] != "CC0000000003"} == {7}
+
+
+def test_report_diff_kinds(spark):
+    from daybook.operators.restate import report_diff
+
+    old = report_rows(spark)
+    new = old.where(F.col("trade_date") == D(2024, 1, 3)).withColumn(
+        "change_pct", F.when(F.col("isin") == "AA0000000001", F.lit(16.67)).otherwise(F.lit(None).cast("double"))
+    ).unionByName(spark.createDataFrame([("CC0000000003", D(2024, 1, 4), 1.0, 1.0, 1.0, 1.0, 1, None)], S.REPORT_SCHEMA))
+    got = sorted((r["isin"], r["trade_date"], r["change"]) for r in report_diff(old, new).collect())
+    assert got == [
+        ("AA0000000001", D(2024, 1, 2), "removed"),
+        ("BB0000000002 ", D(2024, 1, 3), "changed"),
+        ("CC0000000003", D(2024, 1, 4), "added"),
+    ]
