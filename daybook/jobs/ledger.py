@@ -7,7 +7,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook import schemas as S
 from daybook.operators import ledger as L
 from daybook.operators.objects import lookback_context as _lookback_context
 from daybook.tables import BAR_FILES, PROCESS_LEDGER, REPORT_CONFIGS, RUN_SCHEDULE, read_table
@@ -96,5 +95,3 @@ def lookback_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = read_table(spark, tables_dir, BAR_FILES)
     return _lookback_context(spark, listing, pending_dates(spark, tables_dir), lookback_days=1)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"dt", "S", "L"}]

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from daybook import schemas as S
 from daybook.functions.dates import as_date, date_text, key_date
-from daybook.operators.ledger import date_spine
 
 LISTING_COLUMNS = ["object_key", "size_bytes", "last_modified"]
 

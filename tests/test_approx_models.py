@@ -8,9 +8,7 @@ import math
 import os
 import random
 
-import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from daybook import schemas as S
 from daybook.operators import approx as X

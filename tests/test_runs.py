@@ -8,9 +8,7 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from daybook import schemas as S
 from daybook.operators.ledger import ledger_rows
 from daybook.operators.objects import dates_frame
 from daybook.plans import incremental as inc
