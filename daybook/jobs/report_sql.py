@@ -120,19 +120,24 @@ SELECT isin, trade_date,
        volume
 FROM daily"""
 
-WINDOW_OPEN_CLOSE_SQL = f"""WITH {CLEAN_BARS}
-SELECT *,
-       arg_min(StartPrice, (Time IS NULL, Time, StartPrice)) FILTER (WHERE StartPrice IS NOT NULL)
-           OVER (PARTITION BY ISIN, Date) AS opening_price,
-       arg_max(StartPrice, (Time IS NULL, Time, StartPrice)) FILTER (WHERE StartPrice IS NOT NULL)
-           OVER (PARTITION BY ISIN, Date) AS closing_price
-FROM clean"""
-
-TIME_ORDER_SQL = f"""WITH {CLEAN_BARS}
-SELECT *,
-       CAST(rank() OVER (PARTITION BY ISIN, Date ORDER BY Time ASC NULLS LAST, StartPrice ASC NULLS LAST) AS INTEGER)
-           AS bar_rank
-FROM clean"""
+WINDOW_OPEN_CLOSE_SQL = f"""WITH {CLEAN_BARS},
+day AS (
+    SELECT ISIN, Date,
+           arg_min(StartPrice, (Time IS NULL, Time, StartPrice)) FILTER (WHERE StartPrice IS NOT NULL) AS opening_price,
+           arg_max(StartPrice, (Time IS NULL, Time, StartPrice)) FILTER (WHERE StartPrice IS NOT NULL) AS closing_price
+    FROM clean GROUP BY ISIN, Date
+)
+SELECT b.ISIN, b.Date, b.Time, b.StartPrice, b.MaxPrice, b.MinPrice, b.EndPrice, b.TradedVolume, b.TradeCount,
+       day.opening_price, day.closing_price
+FROM bars b JOIN day ON b.ISIN = day.ISIN AND b.Date = day.Date"""
+
+TIME_ORDER_SQL = """
+SELECT ISIN, Date, Time, StartPrice, MaxPrice, MinPrice, EndPrice, TradedVolume, TradeCount,
+       CAST(rank() OVER (PARTITION BY ISIN, Date
+                         ORDER BY Time ASC NULLS LAST,
+                                  CASE WHEN isnan(StartPrice) THEN NULL ELSE StartPrice END ASC NULLS LAST)
+            AS INTEGER) AS bar_rank
+FROM bars WHERE ISIN IS NOT NULL AND Date IS NOT NULL"""
 
 DROP_NULL_KEYS_SQL = "SELECT * FROM bars WHERE ISIN IS NOT NULL AND Date IS NOT NULL"
 

@@ -130,42 +130,44 @@ def daily_volume(bars: DataFrame) -> DataFrame:
 
 
 def window_open_close(bars: DataFrame) -> DataFrame:
-    """Every kept bar with its day's opening and closing start price.
+    """Every kept bar, with its own column values, plus its day's opening and
+    closing start price.
 
     The open and close come from the daily aggregation (partial aggregation
     per task) and are joined back on (instrument, day); a day with very many
     bars is a skewed join partition, which adaptive execution splits."""
-    kept = clean_bars(bars).select(*S.BAR_COLUMNS)
-    day = kept.groupBy(*DAY_KEYS).agg(
+    kept = drop_null_keys(bars).select(*S.BAR_COLUMNS)
+    day = clean_bars(bars).groupBy(*DAY_KEYS).agg(
         first_value().alias("opening_price"), last_value().alias("closing_price")
     )
     return kept.join(day, DAY_KEYS).select(*S.BAR_COLUMNS, "opening_price", "closing_price")
 
 
 def time_order(bars: DataFrame) -> DataFrame:
-    """Every kept bar with ``bar_rank``: 1 + the number of bars of its
-    instrument-day that sort strictly before it by time (null last), then
-    start price (null last).  Equal bars share a rank.
+    """Every kept bar, with its own column values, plus ``bar_rank``: 1 + the
+    number of bars of its instrument-day that sort strictly before it by time
+    (null last), then start price (null or NaN last, NaN counting as null).
+    Equal bars share a rank.
 
     Ranks depend only on how many bars share each (time, price) position, so
     the window runs over the distinct positions with their counts (repeated
     copies collapse in the partial aggregation) and ranks are joined back."""
-    kept = clean_bars(bars).select(*S.BAR_COLUMNS)
-    order = [F.col(S.TIME).asc_nulls_last(), F.col(S.START_PRICE).asc_nulls_last()]
+    kept = drop_null_keys(bars).select(*S.BAR_COLUMNS).withColumn("_sp", nan_to_null(S.START_PRICE))
+    order = [F.col(S.TIME).asc_nulls_last(), F.col("_sp").asc_nulls_last()]
     before = Window.partitionBy(*DAY_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     positions = (
-        kept.groupBy(*DAY_KEYS, S.TIME, S.START_PRICE)
+        kept.groupBy(*DAY_KEYS, S.TIME, "_sp")
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("bar_rank", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int"))
         .select(
             F.col(S.ISIN).alias("_i"), F.col(S.DATE).alias("_d"),
-            F.col(S.TIME).alias("_t"), F.col(S.START_PRICE).alias("_p"), "bar_rank",
+            F.col(S.TIME).alias("_t"), F.col("_sp").alias("_p"), "bar_rank",
         )
     )
     cond = (
         (F.col(S.ISIN) == F.col("_i"))
         & (F.col(S.DATE) == F.col("_d"))
         & F.col(S.TIME).eqNullSafe(F.col("_t"))
-        & F.col(S.START_PRICE).eqNullSafe(F.col("_p"))
+        & F.col("_sp").eqNullSafe(F.col("_p"))
     )
     return kept.join(positions, cond).select(*S.BAR_COLUMNS, "bar_rank")
