@@ -30,24 +30,30 @@ def processed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.processed_dates(_ledger(spark, tables_dir))
 
 
-def unprocessed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unprocessed_dates(
+    spark: SparkSession, tables_dir: str, start: dt.date = START, as_of: dt.date = AS_OF
+) -> DataFrame:
     """Unrecorded days from the look-back day to the horizon."""
-    return L.unprocessed_dates(spark, _ledger(spark, tables_dir), START, AS_OF)
+    return L.unprocessed_dates(spark, _ledger(spark, tables_dir), start, as_of)
 
 
-def pending_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pending_dates(spark: SparkSession, tables_dir: str, start: dt.date = START, as_of: dt.date = AS_OF) -> DataFrame:
     """Days still to report."""
-    return L.pending_dates(spark, _ledger(spark, tables_dir), START, AS_OF)
+    return L.pending_dates(spark, _ledger(spark, tables_dir), start, as_of)
 
 
-def earliest_pending_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+def earliest_pending_date(
+    spark: SparkSession, tables_dir: str, start: dt.date = START, as_of: dt.date = AS_OF
+) -> DataFrame:
     """The first day still to report (null when none)."""
-    return L.earliest_pending_date(pending_dates(spark, tables_dir))
+    return L.earliest_pending_date(pending_dates(spark, tables_dir, start, as_of))
 
 
-def ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger rows a run at 2025-12-31 06:00 adds."""
-    return L.ledger_rows(pending_dates(spark, tables_dir), RUN_TS)
+def ledger_rows(
+    spark: SparkSession, tables_dir: str, start: dt.date = START, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS
+) -> DataFrame:
+    """The ledger rows a run at ``run_ts`` adds."""
+    return L.ledger_rows(pending_dates(spark, tables_dir, start, as_of), run_ts)
 
 
 def ledger_append(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
@@ -90,8 +96,10 @@ def ledger_compaction(spark: SparkSession, tables_dir: str, ledger_dir: str | No
     return store.read()
 
 
-def lookback_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lookback_context(
+    spark: SparkSession, tables_dir: str, start: dt.date = START, as_of: dt.date = AS_OF, lookback_days: int = 1
+) -> DataFrame:
     """Objects the next run reads, with their key date and pending flag."""
     listing = read_table(spark, tables_dir, BAR_FILES)
-    return _lookback_context(spark, listing, pending_dates(spark, tables_dir), lookback_days=1)
+    return _lookback_context(spark, listing, pending_dates(spark, tables_dir, start, as_of), lookback_days)
 

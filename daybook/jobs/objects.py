@@ -14,14 +14,15 @@ MANIFEST_PREFIX = "2024-02-0"
 JUNE_2024 = (dt.date(2024, 6, 1), dt.date(2024, 6, 30))
 
 
-def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Objects whose key starts with 2024-02-0."""
-    return O.file_manifest(read_table(spark, tables_dir, BAR_FILES), MANIFEST_PREFIX)
+def file_manifest(spark: SparkSession, tables_dir: str, prefix: str = MANIFEST_PREFIX) -> DataFrame:
+    """Objects whose key starts with ``prefix``."""
+    return O.file_manifest(read_table(spark, tables_dir, BAR_FILES), prefix)
 
 
-def files_for_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Objects matched to the days of June 2024 by key prefix."""
-    first, last = JUNE_2024
+def files_for_dates(
+    spark: SparkSession, tables_dir: str, first: dt.date = JUNE_2024[0], last: dt.date = JUNE_2024[1]
+) -> DataFrame:
+    """Objects matched to the days from ``first`` to ``last`` by key prefix."""
     dates = L.date_spine(spark, first, last, "source_date")
     return O.files_for_dates(read_table(spark, tables_dir, BAR_FILES), dates)
 

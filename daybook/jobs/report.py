@@ -21,9 +21,9 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, BARS)
 
 
-def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily report from 2024-01-02 over all bars."""
-    return R.daily_report(_bars(spark, tables_dir), start=REPORT_START)
+def daily_report(spark: SparkSession, tables_dir: str, start: dt.date = REPORT_START) -> DataFrame:
+    """The daily report from ``start`` over all bars."""
+    return R.daily_report(_bars(spark, tables_dir), start=start)
 
 
 def daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,16 +61,16 @@ def drop_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.drop_null_keys(_bars(spark, tables_dir))
 
 
-def select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bars projected to the main job's configured source columns."""
+def select_columns(spark: SparkSession, tables_dir: str, job_name: str = MAIN_JOB) -> DataFrame:
+    """Bars projected to a job's configured source columns."""
     cols = (
         read_table(spark, tables_dir, REPORT_CONFIGS)
-        .where(F.col("config_name") == MAIN_JOB)
+        .where(F.col("config_name") == job_name)
         .select("src_columns")
         .first()
     )
     if cols is None:
-        raise ValueError(f"no report config named {MAIN_JOB}")
+        raise ValueError(f"no report config named {job_name}")
     return B.select_columns(_bars(spark, tables_dir), list(cols[0]))
 
 
@@ -91,9 +91,9 @@ def round_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.round_measures(B.daily_bars(_bars(spark, tables_dir)))
 
 
-def filter_from_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report from 2024-07-01, with earlier days feeding the first change."""
-    return R.daily_report(_bars(spark, tables_dir), start=SECOND_HALF_START)
+def filter_from_date(spark: SparkSession, tables_dir: str, start: dt.date = SECOND_HALF_START) -> DataFrame:
+    """The report from ``start``, with earlier days feeding the first change."""
+    return R.daily_report(_bars(spark, tables_dir), start=start)
 
 
 def output_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,11 +101,11 @@ def output_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.output_order(daily_report(spark, tables_dir))
 
 
-def close_source_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
+def close_source_variant(spark: SparkSession, tables_dir: str, start: dt.date = REPORT_START) -> DataFrame:
     """The report with the close read from the last bar's end price."""
-    return R.daily_report(_bars(spark, tables_dir), start=REPORT_START, close_value=S.END_PRICE)
+    return R.daily_report(_bars(spark, tables_dir), start=start, close_value=S.END_PRICE)
 
 
-def top_daily_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five largest absolute changes of each trading day."""
-    return R.top_daily_movers(daily_report(spark, tables_dir))
+def top_daily_movers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` largest absolute changes of each trading day."""
+    return R.top_daily_movers(daily_report(spark, tables_dir), k)
