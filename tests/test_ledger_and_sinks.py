@@ -177,3 +177,25 @@ def test_report_diff_kinds(spark):
         ("BB0000000002 ", D(2024, 1, 3), "changed"),
         ("CC0000000003", D(2024, 1, 4), "added"),
     ]
+
+
+def test_changelog_latest_with_snapshot(spark, tmp_path):
+    from daybook.streaming.changelog import compact, latest, write_batch
+
+    path = str(tmp_path / "log")
+
+    def rows(data):
+        return spark.createDataFrame(data, S.REPORT_SCHEMA)
+
+    a = ("AA0000000001", D(2024, 1, 2), 1.0, 1.0, 1.0, 1.0, 1, None)
+    b = ("BB0000000002", D(2024, 1, 2), 2.0, 2.0, 2.0, 2.0, 2, None)
+    write_batch(rows([a, b]), path, 0)
+    write_batch(rows([a[:6] + (10,) + a[7:]]), path, 1)
+    write_batch(rows([a]), path, 1)
+    keys = ["isin", "trade_date"]
+    before = sorted(latest(spark, path, keys, S.REPORT_SCHEMA).collect())
+    assert [r["volume"] for r in before] == [10, 2]
+    assert compact(spark, path, keys, S.REPORT_SCHEMA) == 1
+    write_batch(rows([b[:6] + (20,) + b[7:]]), path, 2)
+    after = sorted(latest(spark, path, keys, S.REPORT_SCHEMA).collect())
+    assert [r["volume"] for r in after] == [10, 20]
