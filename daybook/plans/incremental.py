@@ -199,7 +199,9 @@ def backfill_in_chunks(
     """Catch up a backlog as consecutive runs of ``chunk_days`` pending dates,
     each reading ``lookback_days`` extra days before its first date.  Each
     chunk is published and recorded before the next starts, so a stopped
-    backfill resumes at the first unrecorded chunk when called again."""
+    backfill resumes at the first unrecorded chunk when called again.  Chunk
+    ``n`` is stamped ``run_ts + n - 1`` seconds, giving every chunk its own
+    output key."""
     ledger = LedgerStore(spark, f"{target_root.rstrip('/')}/{job.meta_key}")
     plan = plan_run(spark, job, ledger, as_of, lookback_days)
     ts = as_timestamp(run_ts)
@@ -209,9 +211,8 @@ def backfill_in_chunks(
         scan = _days(chunk[0] - dt.timedelta(days=lookback_days), chunk[-1])
         bars = read_planned_bars(spark, source_root, scan)
         report = report_for_plan(spark, job, bars, chunk)
-        chunk_job = job
         stamp_ts = ts + dt.timedelta(seconds=i // chunk_days)
-        key, path = publish_report(spark, chunk_job, report, target_root, stamp_ts, chunk, ledger)
+        key, path = publish_report(spark, job, report, target_root, stamp_ts, chunk, ledger)
         result = RunResult(job.name, stamp_ts, RunPlan(plan.first_run, chunk, scan), key, path, True)
         result.report = read_report(spark, path, job.trg_format)
         out.append((i // chunk_days + 1, result))
