@@ -28,6 +28,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybook import schemas as S
 from daybook.functions.dates import as_date, as_timestamp
@@ -176,16 +177,16 @@ def run_report(
     report = report_for_plan(spark, job, bars, plan.pending, on_zero)
     key, path = publish_report(spark, job, report, target_root, ts, plan.pending, ledger, record)
     result.output_key, result.output_path, result.recorded = key, path, record
-    schema = S.REPORT_SCHEMA
-    renames = S.target_renames(job.target_names)
-    if renames:
-        from pyspark.sql import types as T
-
-        schema = T.StructType([T.StructField(renames.get(f.name, f.name), f.dataType) for f in schema.fields])
-    result.report = read_report(spark, path, job.trg_format, schema)
+    result.report = read_report(spark, path, job.trg_format, written_schema(job))
     return result
 
 
+def written_schema(job: ReportJob) -> T.StructType:
+    """The report schema under the job's target names."""
+    renames = S.target_renames(job.target_names)
+    return T.StructType([T.StructField(renames.get(f.name, f.name), f.dataType) for f in S.REPORT_SCHEMA.fields])
+
+
 def backfill_in_chunks(
     spark: SparkSession,
     job: ReportJob,
@@ -214,6 +215,6 @@ def backfill_in_chunks(
         stamp_ts = ts + dt.timedelta(seconds=i // chunk_days)
         key, path = publish_report(spark, job, report, target_root, stamp_ts, chunk, ledger)
         result = RunResult(job.name, stamp_ts, RunPlan(plan.first_run, chunk, scan), key, path, True)
-        result.report = read_report(spark, path, job.trg_format)
+        result.report = read_report(spark, path, job.trg_format, written_schema(job))
         out.append((i // chunk_days + 1, result))
     return out
