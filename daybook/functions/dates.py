@@ -69,6 +69,18 @@ def key_date(object_key: Column | str) -> Column:
     return parse_iso_date(F.substring(_col(object_key), 1, 10))
 
 
+def ntz_literal(value: str | dt.datetime) -> Column:
+    """A zone-less timestamp literal, independent of any time zone setting."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def utc_wall_time(instant: Column | str) -> Column:
+    """An instant (Spark ``timestamp``) as its zone-less UTC wall time,
+    whatever the session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), epoch)
+
+
 def as_date(value: str | dt.date) -> dt.date:
     """A ``datetime.date`` from a date or ``yyyy-MM-dd`` text."""
     if isinstance(value, dt.datetime):

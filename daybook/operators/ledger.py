@@ -20,7 +20,7 @@ from daybook.functions.dates import (
     TIMESTAMP_PATTERN,
     add_years,
     as_date,
-    as_timestamp,
+    ntz_literal,
     date_text,
     parse_iso_date,
     parse_ledger_time,
@@ -99,7 +99,7 @@ def ledger_rows(dates: DataFrame, run_ts: str | dt.datetime, date_col: str = "pe
     real time (not midnight)."""
     return dates.select(
         F.col(date_col).alias(S.L_SOURCE_DATE),
-        F.lit(as_timestamp(run_ts)).cast("timestamp_ntz").alias(S.L_PROCESSED_AT),
+        ntz_literal(run_ts).alias(S.L_PROCESSED_AT),
     )
 
 

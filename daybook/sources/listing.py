@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.dates import utc_wall_time
+
 
 def qualify(root: str) -> str:
     """A root path in the form Spark reports file paths (``file:/abs/path`` for
@@ -45,7 +47,7 @@ def list_objects(spark: SparkSession, root: str, glob: str | None = None) -> Dat
     return files.select(
         relative_key("path", root).alias("object_key"),
         F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+        utc_wall_time("modificationTime").alias("last_modified"),
     )
 
 
@@ -67,5 +69,5 @@ def list_objects_for_dates(spark: SparkSession, root: str, dates) -> DataFrame:
     return files.select(
         relative_key("path", root).alias("object_key"),
         F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+        utc_wall_time("modificationTime").alias("last_modified"),
     )
