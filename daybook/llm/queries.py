@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import backoff_lm, labelled, mixing, near_text, packing, quality, toxicity, warc
+from daybook.llm import backoff_lm, exact_search, labelled, mixing, near_text, near_vectors, packing, quality, repeats, toxicity, warc
 from daybook.llm.common import remove_at_exit
+from daybook.llm.vectors import usable
 from daybook.session import work_dir
 from daybook.tables import read_table
 
@@ -68,12 +69,35 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     return scores.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best matches of every hundredth vector by integer inner product."""
+    vectors = read_table(spark, tables, "embeddings").where(usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    found = exact_search.exact_top_k(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 100 == 0, k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of 0.95 or more."""
+    found = near_vectors.near_duplicate_vectors(read_table(spark, tables, "embeddings"), cosine=0.95)
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     found = near_text.near_duplicates(read_table(spark, tables, "documents"), words=2, percent=80)
     return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of every document without passages of 200 bytes found elsewhere."""
+    found = repeats.remove_repeats(read_table(spark, tables, "documents").select("doc_id", "text"))
+    spans = F.coalesce("removed", F.array())
+    length = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return found.select("doc_id", length.alias("n_bytes"), (length - F.octet_length("kept")).alias("n_removed"),
+                        F.size(spans).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents, tokenised, in as few sequences of 4096 tokens as possible."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
