@@ -30,7 +30,7 @@ from daybook.llm.common import fresh_name, saved, utf8_texts
 GRAM = 48
 SEGMENT = 1 << 23
 CUTS = (12, 1)
-SEND_ROWS = 2_000_000
+SEND_ROWS = 2_000_000  # rows of a few numbers that may be sent to every task
 FIRST, SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 BYTE_RANKS = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64)
 RANGE_SCHEMA = "key long, lo long, hi long, anchor long, family long, name long"
@@ -111,7 +111,12 @@ def _first_ranges(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _shorter_ranges(undecided: DataFrame, docs: DataFrame, length: int, width: int) -> DataFrame:
-    """Undecided ranges cut every ``width`` starts from their anchor."""
+    """Undecided ranges cut every ``width`` starts from their anchor.
+
+    All strings that start in one of the new ranges have a core in common, so
+    ranges can only share a string when their cores are equal.
+    """
+    core = length - width + 1
     wanted = saved(undecided.groupBy("key").agg(F.collect_list(F.struct("lo", "hi", "anchor", "family")).alias("ranges")), "repeat-undecided")
     joined = docs.join(F.broadcast(wanted) if undecided.count() <= SEND_ROWS else wanted, "key").select("key", "text", "ranges")
 
@@ -122,7 +127,8 @@ def _shorter_ranges(undecided: DataFrame, docs: DataFrame, length: int, width: i
             fields = [np.asarray(flat.field(i)) for i in range(4)]
             for i, (key, text) in enumerate(zip(batch.column("key").to_pylist(), utf8_texts(batch.column("text")))):
                 lo, hi, anchor, family = (f[offsets[i] : offsets[i + 1]] for f in fields)
-                ranks = substring_ranks(np.frombuffer(text, np.uint8), (length,))[length]
+                found = substring_ranks(np.frombuffer(text, np.uint8), (length, core))
+                ranks, cores = found[length], found[core]
                 size = hi - lo + 1
                 owner = np.repeat(np.arange(len(lo)), size)
                 start = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size) + lo[owner]
@@ -130,8 +136,9 @@ def _shorter_ranges(undecided: DataFrame, docs: DataFrame, length: int, width: i
                 edge = np.flatnonzero((part[1:] != part[:-1]) | (owner[1:] != owner[:-1]))
                 first, last = np.concatenate([[0], edge + 1]), np.concatenate([edge, [len(start) - 1]])
                 own = owner[first]
-                yield _batch(key, start[first], start[last], anchor[own],
-                             pair_rank(family[own].astype(np.int64).view(np.uint64), part[first].view(np.uint64)),
+                shared = cores[anchor[own] + width * part[first] + width - 1]
+                family_part = pair_rank(family[own].astype(np.int64).view(np.uint64), part[first].view(np.uint64))
+                yield _batch(key, start[first], start[last], anchor[own], pair_rank(family_part, shared),
                              _named(ranks, start[first], start[last], anchor[own]))
 
     return joined.mapInArrow(lambda batches: _gathered(cut(batches)), RANGE_SCHEMA)
@@ -145,7 +152,7 @@ def _compare(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     ranges = saved(ranges, "repeat-ranges")
     families = saved(ranges.groupBy("family").count().where("count > 1").select("family"), "repeat-families")
-    live = saved(ranges.join(families, "family"), "repeat-live")
+    live = saved(ranges.join(F.broadcast(families) if families.count() <= SEND_ROWS else families, "family"), "repeat-live")
     place = F.xxhash64("key", "lo")
     same = saved(live.groupBy("family", "name").agg(F.count("*").alias("n"), F.min(place).alias("first")), "repeat-names")
     mixed = same.where("n = 1").select("family", F.lit(True).alias("mixed")).distinct()
