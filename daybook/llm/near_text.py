@@ -7,10 +7,11 @@ bits: the share of equal slots, corrected for chance, estimates the similarity
 of a proposed pair by counting bits.  Pairs that may reach the threshold are
 confirmed on their full sets.
 
-Within a band's bucket everything is first paired with one member.  Only members
-that are then still in different groups are paired with each other, so a large
-group of copies costs links in proportion to its size, and no two groups that a
-true link joins stay apart.
+Copies need not be paired with each other to end in one group.  In two rounds the
+members of a band's bucket are paired with one of them, drawn anew for every
+bucket; the most promising pairs are confirmed and the groups joined.  Members
+that then still share a bucket but no group are all compared by size and
+signature, so no two groups that a link joins stay apart.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.common import lower_words, saved, utf8_texts
@@ -30,8 +31,10 @@ from daybook.llm.components import connected_components
 MINIMA = 128
 BAND = 4
 LOW_BITS = 4
-# Six standard errors of the estimate from 128 slots.
-ESTIMATE_SLACK = 0.24
+# About five standard errors of the estimate from 128 slots.
+ESTIMATE_SLACK = 0.18
+PAIRS_A_ROUND = 3
+ROUNDS = 2
 WORD_CACHE_ENTRIES = 500_000
 SEND_ROWS = 2_000_000  # ids sent to every task: 16 MB at most
 
@@ -146,6 +149,25 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     return saved(joined.mapInArrow(compare, f"node {kind}, other {kind}"), "near-links")
 
 
+def _estimate() -> Column:
+    return estimated_similarity(F.col("x.bits"), F.col("y.bits"))
+
+
+def _may_link(percent: int) -> Column:
+    """Whether ``x`` and ``y``, of different groups, may reach the threshold by
+    their sizes and signatures."""
+    sizes = F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent
+    return (F.col("x.component") != F.col("y.component")) & sizes & (_estimate() >= percent / 100 - ESTIMATE_SLACK)
+
+
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the buckets that hold more than one group."""
+    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", "n_shingles", "bits", F.coalesce("component", "id").alias("component"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    return saved(placed.join(mixed.select("band"), "band"), "near-apart")
+
+
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Every document with ``n_shingles`` and ``component``, the smallest id it
@@ -160,33 +182,31 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, id_co
     sketches = saved(_sketches(rows, words), "near-sketches")
     classes = saved(
         sketches.where("n_shingles > 0").groupBy("set_key")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("bits").alias("bits")),
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("bits").alias("bits")),
         "near-classes")
     banded = classes.select("id", F.explode("bands").alias("band"))
-    shared = saved(banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "near-buckets")
-    members = saved(banded.join(shared.select("band", "first"), "band"), "near-members")
-
-    bits = classes.select("id", "bits")
+    shared = saved(banded.groupBy("band").count().where("count > 1").select("band"), "near-buckets")
+    members = saved(banded.join(shared, "band").join(classes.select("id", "n_shingles", "bits"), "id"), "near-members")
 
     def likely(pairs: DataFrame) -> DataFrame:
-        signed = (pairs.join(bits.select(F.col("id").alias("node"), F.col("bits").alias("a")), "node")
-                  .join(bits.select(F.col("id").alias("other"), F.col("bits").alias("b")), "other"))
-        return signed.where(estimated_similarity(F.col("a"), F.col("b")) >= percent / 100 - ESTIMATE_SLACK).select("node", "other")
-
-    first = members.where("id <> first").select(F.col("id").alias("node"), F.col("first").alias("other")).distinct()
-    links = _confirmed(likely(first), rows, words, percent)
-    groups = saved(connected_components(links), "near-groups")
-
-    # Buckets that still hold several groups: pair their members across groups.
-    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    apart = saved(placed.join(mixed.select("band"), "band"), "near-apart")
+        return pairs.where(_may_link(percent)).select(F.col("x.id").alias("node"), F.col("y.id").alias("other"), _estimate().alias("estimate"))
+
+    links, groups, apart = None, None, members.withColumn("component", F.col("id"))
+    for turn in range(ROUNDS):
+        order = F.struct(F.xxhash64("id", "band", F.lit(turn)), "id", "component", "n_shingles", "bits")
+        drawn = apart.groupBy("band").agg(F.min(order).alias("y"))
+        pairs = apart.select("band", F.struct("id", "component", "n_shingles", "bits").alias("x")).join(drawn, "band")
+        best = Window.partitionBy("node").orderBy(F.desc("estimate"), "other")
+        chosen = likely(pairs).distinct().withColumn("n", F.row_number().over(best)).where(F.col("n") <= PAIRS_A_ROUND)
+        more = _confirmed(chosen.select("node", "other"), rows, words, percent)
+        links = more if links is None else links.union(more)
+        groups = saved(connected_components(links), "near-groups")
+        apart = _apart(members, groups)
     if not apart.isEmpty():
-        across = (apart.select("band", F.col("id").alias("node"), F.col("component").alias("own"))
-                  .join(apart.select("band", F.col("id").alias("other"), F.col("component").alias("its")), "band")
-                  .where("own < its").select("node", "other").distinct())
-        more = _confirmed(likely(across), rows, words, percent)
+        side = F.struct("id", "component", "n_shingles", "bits")
+        x, y = apart.select("band", side.alias("x")), apart.select(F.col("band").alias("other_band"), side.alias("y"))
+        across = x.join(y, (F.col("band") == F.col("other_band")) & (F.col("x.component") < F.col("y.component")) & _may_link(percent))
+        more = _confirmed(across.select(F.col("x.id").alias("node"), F.col("y.id").alias("other")).distinct(), rows, words, percent)
         groups = saved(connected_components(links.union(more)), "near-groups")
 
     joined = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").where("copies > 1 OR component IS NOT NULL").select(
