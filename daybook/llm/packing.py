@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from daybook.llm.common import saved
 
 PIECE_SCHEMA = "doc_id {id_type}, piece int, start long, length long, ids binary"
-WORD_CACHE_ENTRIES = 500_000
+WORD_CACHE_ENTRIES = 1_500_000
 # White space for str.split() that the tokenizer treats as ordinary characters.
 SEPARATOR_CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
