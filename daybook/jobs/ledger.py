@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daybook.functions.dates import parse_iso_date
 from daybook.operators import ledger as L
 from daybook.operators.objects import lookback_context as _lookback_context
 from daybook.tables import BAR_FILES, PROCESS_LEDGER, REPORT_CONFIGS, RUN_SCHEDULE, read_table
@@ -103,3 +105,23 @@ def lookback_context(
     listing = read_table(spark, tables_dir, BAR_FILES)
     return _lookback_context(spark, listing, pending_dates(spark, tables_dir, start, as_of), lookback_days)
 
+
+
+def ledger_vs_reports_audit(spark: SparkSession, tables_dir: str, trg_key: str = "data_daily_report_1_") -> DataFrame:
+    """Dates that either the ledger or the written reports lack, to find lost
+    reports and reports that were never recorded.
+
+    ``source_objects`` tells lost reports from days without bars."""
+    recorded = (read_table(spark, tables_dir, PROCESS_LEDGER).select(parse_iso_date(F.trim("source_date")).alias("day"))
+                .where("day IS NOT NULL").groupBy("day").agg(F.count("*").alias("times_recorded")))
+    reported = (read_table(spark, tables_dir, "report_files").where(F.startswith("object_key", F.lit(trg_key)))
+                .select("object_key", F.explode("trade_dates").alias("day")).where("day IS NOT NULL")
+                .groupBy("day").agg(F.sort_array(F.collect_set("object_key")).alias("report_keys")))
+    objects = (read_table(spark, tables_dir, BAR_FILES).groupBy(F.substring("object_key", 1, 10).alias("text"))
+               .agg(F.count("*").alias("source_objects")))
+    found = recorded.join(reported, "day", "full").where("times_recorded IS NULL OR report_keys IS NULL")
+    return found.join(objects, F.date_format("day", "yyyy-MM-dd") == F.col("text"), "left").select(
+        "day", F.when(F.col("report_keys").isNull(), "no_report").otherwise("not_recorded").alias("finding"),
+        F.coalesce("times_recorded", F.lit(0)).cast("bigint").alias("times_recorded"),
+        F.coalesce("report_keys", F.array().cast("array<string>")).alias("report_keys"),
+        F.coalesce("source_objects", F.lit(0)).cast("bigint").alias("source_objects"))

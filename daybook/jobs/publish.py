@@ -28,21 +28,18 @@ log = logging.getLogger(__name__)
 
 
 def csv_sink(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write the report as CSV (twice, to show the second write replaces the
-    first) and read it back with the report schema."""
+    """Write the report as CSV and read it back with the report schema."""
     target = path or work_dir(spark, "report_csv")
     report = daily_report(spark, tables_dir)
     write_report(report, target, "csv")
-    write_report(report, target, "csv")
     return read_report(spark, target, "csv")
 
 
 def parquet_sink(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write the report as Parquet (twice, replacing) and read it back."""
+    """Write the report as Parquet and read it back."""
     target = path or work_dir(spark, "report_parquet")
     report = daily_report(spark, tables_dir)
     write_report(report, target, "parquet")
-    write_report(report, target, "parquet")
     return read_report(spark, target, "parquet")
 
 

@@ -53,17 +53,18 @@ def sampled_daily_volume(bars: DataFrame, fraction: float = 0.1, seed: int = 7)
     Every bar is kept with probability ``fraction``; the Horvitz-Thompson
     estimate is the sampled sum divided by ``fraction``, with its standard
     error sqrt((1 - f) / f^2 * sum(v^2)) estimated from the same sample.
-    Days whose bars all miss the sample get no row.
+    Days whose bars all miss the sample keep a row with an estimate of 0.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    v = F.coalesce(F.col(S.TRADED_VOLUME), F.lit(0)).cast("double")
+    drawn = F.col("_drawn")
+    v = F.when(drawn, F.coalesce(F.col(S.TRADED_VOLUME), F.lit(0)).cast("double")).otherwise(0.0)
     return (
         drop_null_keys(bars)
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
+        .withColumn("_drawn", F.rand(seed) < fraction)
         .groupBy(F.col(S.DATE).alias(S.R_DATE))
         .agg(
-            F.count(F.lit(1)).alias("sampled_bars"),
+            F.count_if(drawn).alias("sampled_bars"),
             (F.sum(v) / F.lit(fraction)).alias("estimated_volume"),
             F.sqrt(F.sum(v * v) * F.lit((1 - fraction) / (fraction * fraction))).alias("standard_error"),
         )

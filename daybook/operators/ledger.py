@@ -68,22 +68,22 @@ def date_spine(spark: SparkSession, first: str | dt.date, last: str | dt.date, n
 
 
 def unprocessed_dates(
-    spark: SparkSession, ledger: DataFrame, start: str | dt.date, as_of: str | dt.date
+    spark: SparkSession, ledger: DataFrame, start: str | dt.date, as_of: str | dt.date, horizon: dt.date | None = None
 ) -> DataFrame:
-    """Days from the look-back day (``start`` - 1) to the horizon that the
-    ledger does not record."""
-    spine = date_spine(spark, as_date(start) - dt.timedelta(days=1), horizon_for(as_of))
+    """Days from the look-back day (``start`` - 1) to the horizon (by default a
+    year before ``as_of``) that the ledger does not record."""
+    spine = date_spine(spark, as_date(start) - dt.timedelta(days=1), horizon or horizon_for(as_of))
     done = processed_dates(ledger)
     return spine.join(F.broadcast(done), spine["day"] == done[S.L_SOURCE_DATE], "left_anti")
 
 
 def pending_dates(
-    spark: SparkSession, ledger: DataFrame, start: str | dt.date, as_of: str | dt.date
+    spark: SparkSession, ledger: DataFrame, start: str | dt.date, as_of: str | dt.date, horizon: dt.date | None = None
 ) -> DataFrame:
     """Days from ``start`` to the horizon not recorded in the ledger, gaps
     included; the look-back day is never pending."""
     return (
-        unprocessed_dates(spark, ledger, start, as_of)
+        unprocessed_dates(spark, ledger, start, as_of, horizon)
         .where(F.col("day") >= F.lit(as_date(start)))
         .select(F.col("day").alias("pending_date"))
     )

@@ -12,7 +12,7 @@ from daybook.operators.joins import join_small
 
 # Shape of a well-formed instrument id: two upper-case letters, nine upper-case
 # letters or digits, one check digit.
-ISIN_PATTERN = r"^[A-Z]{2}[A-Z0-9]{9}[0-9]$"
+ISIN_PATTERN = r"^[A-Z]{2}[A-Z0-9]{9}[0-9]\z"
 
 # Quarantine rules, in the order they are checked.
 RULE_MISSING_KEY = "missing_key"
@@ -24,10 +24,6 @@ RULE_CROSSED_RANGE = "crossed_range"
 REDELIVERED_SUFFIX = "_redelivered"
 
 
-def _count_if(cond: Column) -> Column:
-    return F.count(F.when(cond, F.lit(1)))
-
-
 def bar_quality_audit(bars: DataFrame) -> DataFrame:
     """Defect counts of the raw bars per source date (the first ten characters
     of the object key).

@@ -14,7 +14,8 @@ from daybook import schemas as S
 @dataclass(frozen=True)
 class ReportJob:
     """One report job: its first date, source columns and names, output key
-    prefix, run-stamp format, output format and ledger key."""
+    prefix, run-stamp format, output format, ledger key, and how its source
+    objects are written."""
 
     name: str
     first_date: dt.date
@@ -25,6 +26,8 @@ class ReportJob:
     trg_key_date_format: str = "%Y%m%d_%H%M%S"
     trg_format: str = "parquet"
     meta_key: str = "meta/ledger.csv"
+    sep: str = ","
+    encoding: str = "utf-8"
 
 
 def jobs_from_configs(configs: DataFrame) -> list[ReportJob]:

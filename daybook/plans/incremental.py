@@ -86,7 +86,7 @@ def plan_run(
         pending = [d for d in (start, start + dt.timedelta(days=1)) if d <= last]
         scan = [d for d in _days(start - dt.timedelta(days=1), start + dt.timedelta(days=1)) if d <= last]
         return RunPlan(True, pending, scan if pending else [])
-    rows = pending_dates(spark, typed, start, as_of).orderBy("pending_date").collect()
+    rows = pending_dates(spark, typed, start, as_of, horizon).orderBy("pending_date").collect()
     pending = [r["pending_date"] for r in rows]
     if not pending:
         return RunPlan(False, [], [])
@@ -97,18 +97,12 @@ def plan_run(
     return RunPlan(False, pending, scan)
 
 
-def apply_source_names(bars: DataFrame, job: ReportJob) -> DataFrame:
-    """Rename a job's configured source columns to the bar names, where the
-    configured name is present in the input."""
-    renames = {k: v for k, v in S.source_renames(job.source_names).items() if k in bars.columns}
-    return S.rename_columns(bars, renames)
-
-
-def read_planned_bars(spark: SparkSession, source_root: str, scan_dates: Sequence[dt.date]) -> DataFrame:
-    """The bars of every object keyed by one of ``scan_dates``."""
+def read_planned_bars(spark: SparkSession, job: ReportJob, source_root: str, scan_dates: Sequence[dt.date]) -> DataFrame:
+    """The bars of every object keyed by one of ``scan_dates``, read with the
+    job's separator and encoding, its column names turned into the bars'."""
     listing = list_objects_for_dates(spark, source_root, scan_dates)
     keys = files_for_dates(listing, dates_frame(spark, scan_dates)).select("object_key")
-    return read_bar_objects(spark, source_root, keys)
+    return read_bar_objects(spark, source_root, keys, job.sep, job.encoding, renames=S.source_renames(job.source_names))
 
 
 def report_for_plan(
@@ -119,7 +113,7 @@ def report_for_plan(
     on_zero: str = "null",
 ) -> DataFrame:
     """The report rows of the pending dates, computed over ``bars``."""
-    projected = select_columns(apply_source_names(bars, job), list(job.src_columns))
+    projected = select_columns(bars, [S.source_renames(job.source_names).get(c, c) for c in job.src_columns])
     if S.TRADE_COUNT not in projected.columns:
         projected = projected.withColumn(S.TRADE_COUNT, F.lit(None).cast("bigint"))
     report = daily_report(projected, on_zero=on_zero)
@@ -161,19 +155,21 @@ def run_report(
     lookback_days: int | None = 1,
     on_zero: str = "null",
     record: bool = True,
+    horizon: dt.date | None = None,
 ) -> RunResult:
     """One scheduled run of ``job``: plan, read, report, publish, record.
 
+    ``horizon`` is the last date to report, by default a year before ``as_of``.
     Returns the plan and, when something was pending, the written report read
     back from its output key."""
     ts = as_timestamp(run_ts)
     check_format(job.trg_format)
     ledger = LedgerStore(spark, f"{target_root.rstrip('/')}/{job.meta_key}")
-    plan = plan_run(spark, job, ledger, as_of, lookback_days)
+    plan = plan_run(spark, job, ledger, as_of, lookback_days, horizon)
     result = RunResult(job.name, ts, plan)
     if not plan.pending:
         return result
-    bars = read_planned_bars(spark, source_root, plan.scan_dates)
+    bars = read_planned_bars(spark, job, source_root, plan.scan_dates)
     report = report_for_plan(spark, job, bars, plan.pending, on_zero)
     key, path = publish_report(spark, job, report, target_root, ts, plan.pending, ledger, record)
     result.output_key, result.output_path, result.recorded = key, path, record
@@ -210,7 +206,7 @@ def backfill_in_chunks(
     for i in range(0, len(plan.pending), chunk_days):
         chunk = plan.pending[i:i + chunk_days]
         scan = _days(chunk[0] - dt.timedelta(days=lookback_days), chunk[-1])
-        bars = read_planned_bars(spark, source_root, scan)
+        bars = read_planned_bars(spark, job, source_root, scan)
         report = report_for_plan(spark, job, bars, chunk)
         stamp_ts = ts + dt.timedelta(seconds=i // chunk_days)
         key, path = publish_report(spark, job, report, target_root, stamp_ts, chunk, ledger)

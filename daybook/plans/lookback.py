@@ -10,8 +10,8 @@ each time, until every such instrument has an earlier row or no earlier
 object exists.
 
 Bars dated a day or two before the date in their object key (late prints)
-are caught by also reading ``lookahead_days`` of keys after the last pending
-date; rows dated before the earliest key read are incomplete and never used.
+are caught by also reading all later keys; rows dated before the earliest key
+read are incomplete and not used while older objects exist.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from daybook.operators.joins import join_small
 from daybook.operators.objects import dates_frame
 from daybook.operators.report import report_from_daily
 from daybook.plans.config import ReportJob
-from daybook.plans.incremental import apply_source_names, plan_run, read_planned_bars
+from daybook.plans.incremental import plan_run, read_planned_bars
 from daybook.sources.ledger_store import LedgerStore
 from daybook.sources.listing import list_objects
 
@@ -44,7 +44,6 @@ def report_with_prior_close(
     source_root: str,
     target_root: str,
     as_of: str | dt.date,
-    lookahead_days: int = 7,
     first_step_days: int = 7,
 ) -> DataFrame:
     """The daily-report rows of the pending dates, each with the previous
@@ -53,10 +52,10 @@ def report_with_prior_close(
     plan = plan_run(spark, job, ledger, as_of, lookback_days=1)
     if not plan.pending:
         return spark.createDataFrame([], S.REPORT_SCHEMA)
-    earliest = list_objects(spark, source_root).select(F.min(key_date("object_key"))).first()[0]
+    earliest, latest = list_objects(spark, source_root).select(F.min(key_date("object_key")), F.max(key_date("object_key"))).first()
     lo = plan.pending[0] - dt.timedelta(days=1)
-    hi = plan.pending[-1] + dt.timedelta(days=lookahead_days)
-    bars = apply_source_names(read_planned_bars(spark, source_root, _days(lo, hi)), job)
+    hi = max(plan.pending[-1], latest or plan.pending[-1])
+    bars = read_planned_bars(spark, job, source_root, _days(lo, hi))
     bars = bars.persist(StorageLevel.MEMORY_AND_DISK)
     pending = dates_frame(spark, plan.pending, S.R_DATE)
     step = first_step_days
@@ -69,13 +68,12 @@ def report_with_prior_close(
         if needs.isEmpty():
             break
         new_lo = max(earliest, lo - dt.timedelta(days=step))
-        older = apply_source_names(
-            read_planned_bars(spark, source_root, _days(new_lo, lo - dt.timedelta(days=1))), job
-        )
+        older = read_planned_bars(spark, job, source_root, _days(new_lo, lo - dt.timedelta(days=1)))
         extra = join_small(older, needs, S.ISIN, "left_semi")
         grown = bars.unionByName(extra).persist(StorageLevel.MEMORY_AND_DISK)
-        bars.unpersist()
         bars, lo, step = grown, new_lo, step * 2
-    daily = daily_bars(bars).where(F.col(S.R_DATE) >= F.lit(lo))
+    daily = daily_bars(bars)
+    if earliest is not None and lo > earliest:
+        daily = daily.where(F.col(S.R_DATE) >= F.lit(lo))
     report = report_from_daily(daily)
     return report.join(F.broadcast(pending), S.R_DATE, "left_semi").select(*S.REPORT_COLUMNS)

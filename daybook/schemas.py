@@ -136,3 +136,14 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     if missing:
         raise ValueError(f"cannot rename missing columns: {missing}")
     return df.withColumnsRenamed(dict(mapping)) if mapping else df
+
+
+def map_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """``df`` with the columns in ``names`` renamed, all at once.
+
+    An absent column, or two columns ending up with one name, is an error."""
+    absent = [c for c in names if c not in df.columns]
+    renamed = [names.get(c, c) for c in df.columns]
+    if absent or len(set(renamed)) < len(renamed):
+        raise ValueError(f"cannot rename {dict(names)}: absent {absent}, result {renamed}")
+    return df.toDF(*renamed)

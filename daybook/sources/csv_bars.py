@@ -21,14 +21,16 @@ tokens below, which is what a pandas-based reader treats as missing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook import schemas as S
-from daybook.sources.listing import qualify, relative_key
+from daybook.session import work_dir
+from daybook.sources.listing import qualify, relative_key, scanned_path
 
 # Field values read as missing (the default NA strings of pandas.read_csv).
 MISSING_TOKENS = [
@@ -36,7 +38,7 @@ MISSING_TOKENS = [
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-HEADER_BYTES = 64 * 1024
+READ_BYTES = 64 * 1024
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +47,7 @@ class SchemaDriftError(ValueError):
     """A bar object's header does not fit the expected schema."""
 
 
-def _header_reader(base: str, sep: str, encoding: str, nbytes: int = HEADER_BYTES):
+def _header_reader(base: str, sep: str, encoding: str, nbytes: int = READ_BYTES):
     """A self-contained function (shipped to Python workers by value) that
     maps batches of object keys to their header column lists."""
 
@@ -61,8 +63,11 @@ def _header_reader(base: str, sep: str, encoding: str, nbytes: int = HEADER_BYTE
             if uri.startswith("s3a://") or uri.startswith("s3n://"):
                 uri = "s3://" + uri.split("://", 1)[1]
             fs, path = pafs.FileSystem.from_uri(uri)
+        head = b""
         with fs.open_input_stream(path) as stream:
-            return stream.read(nbytes)
+            while not (b"\n" in head or b"\r" in head) and (more := stream.read(nbytes)):
+                head += more
+        return head
 
     def parse(head: bytes) -> list[str]:
         import csv
@@ -126,54 +131,51 @@ def empty_bars(spark: SparkSession, schema: T.StructType = S.SCANNED_BAR_SCHEMA)
     return spark.createDataFrame([], schema)
 
 
-def glob_paths(root: str, keys: Sequence[str], per_glob: int = 500) -> list[str]:
-    """Glob paths covering the top-level entries (first key segment) of
-    ``keys`` under ``root``, at most ``per_glob`` entries per glob."""
-    base = qualify(root)
-    tops = sorted({k.split("/", 1)[0] for k in keys})
-    return [
-        f"{base}/{{{','.join(tops[i:i + per_glob])}}}" for i in range(0, len(tops), per_glob)
-    ]
+def entry_globs(keys: DataFrame) -> list[str]:
+    """Globs for the top-level entries that hold ``keys``, by their first ten
+    characters.
+
+    Keys start with a date, so the calendar bounds their number.  Characters
+    with a meaning in globs are matched by any one character."""
+    start = F.substring(F.substring_index("object_key", "/", 1), 1, 10)
+    return [r[0] for r in keys.select(F.concat(F.regexp_replace(start, r"[{}\[\],*?\\^]", "?"), F.lit("*"))).distinct().collect()]
 
 
 def read_layout(
     spark: SparkSession,
     root: str,
     columns: Sequence[str],
-    keys: Sequence[str],
+    keys: DataFrame,
     schema: T.StructType = S.BAR_SCHEMA,
     sep: str = ",",
     encoding: str = "utf-8",
 ) -> DataFrame:
-    """One CSV scan over objects sharing a header layout, cast by name to
-    ``schema`` plus ``source_key``.
+    """One CSV scan over the objects ``keys`` (``object_key``), which share the
+    header ``columns``, cast by name to ``schema`` plus ``source_key``.
 
-    The scan lists the top-level entries of the keys by glob and keeps the
-    wanted objects with a filter on the file path, which Spark applies to the
-    file listing itself, so only those objects are opened."""
-    base = qualify(root)
+    The scan takes the dates' entries by glob; a join on the object's key
+    leaves the wanted objects."""
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     raw = (
         spark.read.schema(text_schema)
         .option("header", True)
-        .option("enforceSchema", False)
         .option("sep", sep)
         .option("encoding", encoding)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)
-        .csv(glob_paths(root, keys))
-        .where(F.col("_metadata.file_path").isin([f"{base}/{k}" for k in keys]))
+        .csv([f"{qualify(root)}/{g}" for g in entry_globs(keys)])
     )
     present = set(columns)
-    return raw.select(
+    bars = raw.select(
         *[
             (typed_field(F.col(f.name), f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in schema.fields
         ],
-        relative_key("_metadata.file_path", root).alias(S.SOURCE_KEY),
+        relative_key(scanned_path(), root).alias(S.SOURCE_KEY),
     )
+    return bars.join(keys.select(F.col("object_key").alias(S.SOURCE_KEY)).distinct(), S.SOURCE_KEY, "left_semi").select(*bars.columns)
 
 
 def read_bar_objects(
@@ -184,33 +186,30 @@ def read_bar_objects(
     encoding: str = "utf-8",
     schema: T.StructType = S.BAR_SCHEMA,
     required: Sequence[str] = S.REQUIRED_BAR_COLUMNS,
+    renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read the bar objects ``keys`` (relative to ``root``) as one table with
     ``schema`` plus ``source_key``, binding columns by header name.
 
-    Objects without a header (empty objects) add nothing; no objects at all
-    give an empty table with the schema.  A header that does not fit the
-    schema raises ``SchemaDriftError``.
+    ``renames`` maps the objects' own column names to the schema's.  Objects
+    without a header (empty objects) add nothing; no objects at all give an
+    empty table with the schema.  A header that does not fit the schema raises
+    ``SchemaDriftError``.
     """
     if not isinstance(keys, DataFrame):
         keys = spark.createDataFrame([(k,) for k in keys], "object_key string")
-    layouts = (
-        sniff_headers(spark, root, keys, sep, encoding)
-        .where(F.size("columns") > 0)
-        .groupBy("columns")
-        .agg(F.collect_list("object_key").alias("keys"))
-        .collect()
-    )
-    for row in layouts:
-        check_layout(row["columns"], schema, required)
-    out_schema = T.StructType(schema.fields + [T.StructField(S.SOURCE_KEY, T.StringType())])
-    scans = [read_layout(spark, root, row["columns"], row["keys"], schema, sep, encoding) for row in layouts]
+    target = work_dir(spark, "bar-headers")
+    sniff_headers(spark, root, keys, sep, encoding).where(F.size("columns") > 0).write.parquet(target)
+    headers = spark.read.parquet(target)
+    scans = []
+    for row in headers.select("columns").distinct().collect():
+        columns = [(renames or {}).get(c, c) for c in row["columns"]]
+        check_layout(columns, schema, required)
+        alike = headers.where(F.col("columns") == F.array(*[F.lit(c) for c in row["columns"]]))
+        scans.append(read_layout(spark, root, columns, alike, schema, sep, encoding))
     if not scans:
-        return empty_bars(spark, out_schema)
-    result = scans[0]
-    for scan in scans[1:]:
-        result = result.unionByName(scan)
-    return result
+        return empty_bars(spark, T.StructType(schema.fields + [T.StructField(S.SOURCE_KEY, T.StringType())]))
+    return reduce(DataFrame.unionByName, scans)
 
 
 def header_layouts(spark: SparkSession, root: str, keys: DataFrame, sep: str = ",", encoding: str = "utf-8") -> DataFrame:

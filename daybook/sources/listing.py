@@ -21,9 +21,16 @@ def qualify(root: str) -> str:
 
 
 def relative_key(path_col, root: str):
-    """The object key of a full file path under ``root``."""
-    prefix = qualify(root) + "/"
-    return F.when(F.col(path_col).startswith(prefix), F.substring(F.col(path_col), len(prefix) + 1, 1 << 30))
+    """The object key of a full file path (a column or its name) under ``root``."""
+    path, prefix = F.col(path_col) if isinstance(path_col, str) else path_col, qualify(root) + "/"
+    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30))
+
+
+def scanned_path():
+    """The path of the file a row was read from, as its listing gives it.
+
+    Spark percent-encodes the path in its file metadata."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def list_objects(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:

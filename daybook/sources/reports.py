@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook import schemas as S
 from daybook.sinks.writers import CSV_WRITE_OPTIONS, check_format
 from daybook.sinks.versioned import current_version, filesystem, path_exists, version_path
-from daybook.sources.listing import qualify
+from daybook.sources.listing import qualify, scanned_path
 
 
 def read_report_outputs(
@@ -43,7 +43,7 @@ def read_report_outputs(
     else:
         df = spark.read.parquet(*paths)
     stamp = F.regexp_extract(
-        F.col("_metadata.file_path"),
+        scanned_path(),
         re.escape(f"{folder}/{name_prefix}") + r"(.*)\." + re.escape(fmt) + "/v=[0-9]+/",
         1,
     )

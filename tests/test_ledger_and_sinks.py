@@ -199,3 +199,15 @@ def test_changelog_latest_with_snapshot(spark, tmp_path):
     write_batch(rows([b[:6] + (20,) + b[7:]]), path, 2)
     after = sorted(latest(spark, path, keys, S.REPORT_SCHEMA).collect())
     assert [r["volume"] for r in after] == [10, 20]
+
+
+@pytest.mark.parametrize("name", ["ledger.csv", "ledger/part.csv"])
+def test_plain_ledger_is_read_and_continued(spark, tmp_path, name):
+    file = tmp_path / name
+    file.parent.mkdir(exist_ok=True)
+    file.write_text("source_date,datetime_of_processing\n2024-01-02,2024-02-01\n")
+    store = LedgerStore(spark, str(tmp_path / name.split("/")[0]))
+    for day in ("2024-01-03", "2024-01-04"):
+        store.append(spark.sql(f"SELECT DATE '{day}' source_date, TIMESTAMP_NTZ '2024-02-02 06:00:00' datetime_of_processing"))
+    assert sorted(str(r.source_date) for r in store.read().collect()) == ["2024-01-02", "2024-01-03", "2024-01-04"]
+    assert file.read_text().count("\n") == 2

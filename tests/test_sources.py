@@ -124,3 +124,29 @@ def test_header_layouts_counts_objects(spark, root):
                for r in header_layouts(spark, root, list_objects(spark, root).where(F.col("object_key") != "readme.txt")).collect()}
     assert layouts[tuple(HEADER.split(","))] == (3, dt.date(2024, 1, 1), dt.date(2024, 1, 3))
     assert layouts[tuple(HEADER.split(",") + ["TradeCount"])] == (1, dt.date(2024, 1, 2), dt.date(2024, 1, 2))
+
+
+HEADER = "ISIN,Date,Time,StartPrice,MaxPrice,MinPrice,EndPrice,TradedVolume"
+
+
+def test_awkward_keys_are_all_read(spark, tmp_path):
+    r = str(tmp_path / "a root")
+    names = ["day one", "100%", "a+b", "x,y", "{z}", "[q]"]
+    for i, name in enumerate(names):
+        header, last = (HEADER, "") if i % 2 else (HEADER + ",TradeCount", ",1")
+        put(r, f"2024-01-02/{name}.csv", f"{header}\nAA0000000001,2024-01-02,08:00,{i},1,1,1,1{last}\n")
+    bars = read_bar_objects(spark, r, list_objects(spark, r).select("object_key"))
+    assert {(x.source_key, x.StartPrice) for x in bars.collect()} == {(f"2024-01-02/{n}.csv", float(i)) for i, n in enumerate(names)}
+
+
+def test_objects_with_their_own_column_names(spark, tmp_path):
+    r = str(tmp_path)
+    put(r, "2024-01-02/x.csv", HEADER.replace("StartPrice", "First") + "\nAA0000000001,2024-01-02,08:00,7,1,1,1,1\n")
+    assert read_bar_objects(spark, r, ["2024-01-02/x.csv"], renames={"First": "StartPrice"}).first().StartPrice == 7
+
+
+def test_long_header_is_read_whole(spark, tmp_path):
+    r = str(tmp_path)
+    put(r, "2024-01-02/x.csv", HEADER + "," + "c" * 70_000 + "\n")
+    row = header_layouts(spark, r, spark.createDataFrame([("2024-01-02/x.csv",)], "object_key string")).first()
+    assert len(row["columns"][-1]) == 70_000
