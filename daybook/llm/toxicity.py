@@ -29,6 +29,7 @@ CODES = 1 << 18
 BEGINNINGS = (4, 5, 6, 7)
 TIMES = (1, 2, 4)
 LENGTH_CLASSES = 16
+LEAST_STEPS = 600
 WORD_CACHE_ENTRIES = 500_000
 
 
@@ -122,6 +123,7 @@ def fit_factorization_machine(sample: DataFrame, *, terms: int = 2048, factors:
                               rate: float = 0.05, decay: float = 1e-4, batch: int = 256) -> FactorizationMachine:
     """Fits on rows of ``text`` and ``label`` (0 or 1), by AdaGrad on log loss.
 
+    Small samples get more than ``epochs`` passes, for at least 600 steps.
     Without rows of both labels the model gives the label's share everywhere.
     """
     sample = saved(sample.repartition(8), "toxicity-sample")
@@ -135,7 +137,7 @@ def fit_factorization_machine(sample: DataFrame, *, terms: int = 2048, factors:
     rng = np.random.default_rng(0)
     w, v = np.zeros(width, np.float32), rng.normal(0, 0.01, (width, factors)).astype(np.float32)
     gw, gv, gb = np.full(width, 1e-6, np.float32), np.full((width, factors), 1e-6, np.float32), 1e-6
-    for _ in range(epochs):
+    for _ in range(max(epochs, -(-LEAST_STEPS * batch // n))):
         order = rng.permutation(n)
         for rows in (order[i : i + batch] for i in range(0, n, batch)):
             x = np.zeros((len(rows), width), np.float32)

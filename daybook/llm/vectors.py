@@ -18,7 +18,7 @@ def matrix(column: pa.Array, dimensions: int, kind: type = np.float64) -> np.nda
     """An Arrow column of number lists as rows, short ones filled up with zeros."""
     lengths, values = np.asarray(column.value_lengths()), np.asarray(column.flatten()).astype(kind)
     if (lengths == dimensions).all():
-        return values.reshape(-1, dimensions)
+        return values.reshape(len(column), dimensions)
     rows = np.zeros((len(column), dimensions), kind)
     rows[np.arange(dimensions) < lengths[:, None]] = values
     return rows
