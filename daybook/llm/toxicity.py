@@ -30,6 +30,7 @@ BEGINNINGS = (4, 5, 6, 7)
 TIMES = (1, 2, 4)
 LENGTH_CLASSES = 16
 LEAST_STEPS = 600
+ROWS_A_TERM = 4
 WORD_CACHE_ENTRIES = 500_000
 
 
@@ -84,7 +85,9 @@ class FactorizationMachine:
 
 
 def _telling_terms(sample: DataFrame, most: int) -> np.ndarray:
-    """The terms with the highest chi-squared statistic against the label."""
+    """The terms with the highest chi-squared statistic against the label.
+
+    A sample of few rows supports few terms."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, seen = Terms(), np.zeros((2, len(TIMES) * CODES), np.int64)
@@ -101,7 +104,7 @@ def _telling_terms(sample: DataFrame, most: int) -> np.ndarray:
     score = (hits - expected) * (hits - expected) / F.greatest(expected * (1 - seen / (total["n"] + 1)), F.lit(1e-9))
     best = (sample.mapInArrow(count, "term long, without long, with long").groupBy("term")
             .agg(score.alias("score"), seen.alias("seen")).where("seen >= 3")
-            .orderBy(F.desc("score"), "term").limit(most).collect())
+            .orderBy(F.desc("score"), "term").limit(min(most, total["n"] // ROWS_A_TERM)).collect())
     return np.sort(np.array([r["term"] for r in best], np.int64))
 
 

@@ -34,6 +34,7 @@ RECORD_ID = "urn:x-page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BLOCK_LINES = 3000
 READ_AHEAD_BYTES = 8 << 20
+TASK_BYTES = 64 << 20
 CAPTURE_SCHEMA = "url_key string, archive string, offset long, length long"
 DIRECTORY_SCHEMA = "first_key string, last_key string, part string, offset long, length long"
 
@@ -225,5 +226,8 @@ def read_records(captures: DataFrame, root: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*records), kinds)], names=names)
                 start = i
 
-    placed = captures.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    # The captures are small but stand for large reads: deal them out by payload.
+    size = captures.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    parts = max(captures.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    placed = captures.repartitionByRange(parts, "archive", "offset").sortWithinPartitions("archive", "offset")
     return placed.mapInArrow(read, schema)
