@@ -138,7 +138,9 @@ def entry_globs(keys: DataFrame) -> list[str]:
     Keys start with a date, so the calendar bounds their number.  Characters
     with a meaning in globs are matched by any one character."""
     start = F.substring(F.substring_index("object_key", "/", 1), 1, 10)
-    return [r[0] for r in keys.select(F.concat(F.regexp_replace(start, r"[{}\[\],*?\\^]", "?"), F.lit("*"))).distinct().collect()]
+    starts = sorted(r[0] for r in keys.select(F.regexp_replace(start, r"[{}\[\],*?\\^]", "?")).distinct().collect())
+    # Every glob lists the root once, so many entries share one.
+    return [f"{{{','.join(starts[i : i + 500])}}}*" for i in range(0, len(starts), 500)]
 
 
 def read_layout(
