@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from daybook import schemas as S
 from daybook.jobs.report import daily_report
 from daybook.operators.report import daily_report as report_of
+from daybook.operators.report import filter_from_date
 from daybook.plans.config import jobs_from_configs
 from daybook.session import work_dir
 from daybook.sinks.writers import (
@@ -73,6 +74,7 @@ def multi_config_reports(spark: SparkSession, tables_dir: str, out_dir: str | No
     tagged with the job name."""
     root = out_dir or work_dir(spark, "multi_config")
     bars = read_table(spark, tables_dir, BARS)
+    full = report_of(bars).persist()
     parts = []
     refused = []
     for job in jobs_from_configs(read_table(spark, tables_dir, REPORT_CONFIGS)):
@@ -82,17 +84,18 @@ def multi_config_reports(spark: SparkSession, tables_dir: str, out_dir: str | No
             refused.append((job.name, str(err)))
             continue
         renames = S.target_renames(job.target_names)
-        report = report_of(bars, start=job.first_date)
+        report = filter_from_date(full, job.first_date)
         path = f"{root}/{job.trg_key}full.{job.trg_format}"
         write_report(S.rename_columns(report, renames), path, job.trg_format)
         schema = T.StructType([T.StructField(renames.get(f.name, f.name), f.dataType) for f in S.REPORT_SCHEMA.fields])
         back = read_report(spark, path, job.trg_format, schema)
         back = back.withColumnsRenamed({v: k for k, v in renames.items()})
         parts.append(back.select(F.lit(job.name).alias("config_name"), *S.REPORT_COLUMNS))
+    full.unpersist()
     for name, reason in refused:
         log.warning("report job %s refused: %s", name, reason)
     if not parts:
-        return spark.createDataFrame([], "config_name string").crossJoin(spark.createDataFrame([], S.REPORT_SCHEMA))
+        return spark.createDataFrame([], T.StructType([T.StructField("config_name", T.StringType()), *S.REPORT_SCHEMA.fields]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -76,13 +76,14 @@ def total_volume(col: str = S.TRADED_VOLUME) -> Column:
     return F.coalesce(F.sum(col), F.lit(0).cast("bigint"))
 
 
-def daily_bars(bars: DataFrame, close_value: str = S.START_PRICE) -> DataFrame:
+def daily_bars(bars: DataFrame, close_value: str = S.START_PRICE, also: Sequence[Column] = ()) -> DataFrame:
     """One row per instrument and day: open, close, low, high, volume, unrounded.
 
     One grouped aggregation with map-side partial aggregation, so a hot
     instrument is reduced inside each scan task before the shuffle.
     ``close_value`` picks the column the close is read from (the start price
-    by default; ``EndPrice`` for the end-price variant).
+    by default; ``EndPrice`` for the end-price variant); ``also`` adds further
+    aggregates of the same bars.
     """
     return (
         clean_bars(bars)
@@ -93,6 +94,7 @@ def daily_bars(bars: DataFrame, close_value: str = S.START_PRICE) -> DataFrame:
             F.min(S.MIN_PRICE).alias(S.R_LOW),
             F.max(S.MAX_PRICE).alias(S.R_HIGH),
             total_volume().alias(S.R_VOLUME),
+            *also,
         )
         .withColumnsRenamed({S.ISIN: S.R_ISIN, S.DATE: S.R_DATE})
     )

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook import schemas as S
-from daybook.functions.dates import as_date
-from daybook.operators.bars import drop_null_keys
+from daybook.operators.bars import daily_bars
 from daybook.operators.joins import join_small
 from daybook.operators.objects import late_objects
-from daybook.operators.report import daily_report
+from daybook.operators.report import filter_from_date, round_measures, with_percent_change
 
 REPORT_KEYS = [S.R_ISIN, S.R_DATE]
 
@@ -26,31 +25,15 @@ def restate_late_dates(
     late object, plus the same instrument's next row, whose change depends on
     it; only days on or after ``start``.
 
-    The late keys (one row per object) are joined to the bars under a checked
-    broadcast; the touched instrument-days are then matched against the
-    report rows, which are far fewer than bars."""
-    late = late_objects(listing, late_after_days).withColumnRenamed("object_key", S.SOURCE_KEY)
-    touched = (
-        join_small(drop_null_keys(bars), late, S.SOURCE_KEY, "left_semi")
-        .select(F.col(S.ISIN).alias(S.R_ISIN), F.col(S.DATE).alias("_touched_date"))
-        .distinct()
-        .withColumn("_touched", F.lit(True))
-    )
-    full = daily_report(bars).withColumn(
-        "_prev_date", F.lag(S.R_DATE).over(Window.partitionBy(S.R_ISIN).orderBy(S.R_DATE))
-    )
-    own = full.join(
-        touched, (full[S.R_ISIN] == touched[S.R_ISIN]) & (full[S.R_DATE] == touched["_touched_date"]), "left_semi"
-    )
-    following = full.join(
-        touched, (full[S.R_ISIN] == touched[S.R_ISIN]) & (full["_prev_date"] == touched["_touched_date"]), "left_semi"
-    )
-    return (
-        own.unionByName(following)
-        .where(F.col(S.R_DATE) >= F.lit(as_date(start)))
-        .select(*S.REPORT_COLUMNS)
-        .dropDuplicates(REPORT_KEYS)
-    )
+    A bar's late flag travels through the one daily aggregation, so the bars are
+    read and shuffled once."""
+    late = late_objects(listing, late_after_days).select(F.col("object_key").alias(S.SOURCE_KEY)).distinct()
+    flagged = join_small(bars, late.withColumn("_late", F.lit(True)), S.SOURCE_KEY, "left")
+    daily = daily_bars(flagged, also=[F.coalesce(F.bool_or("_late"), F.lit(False)).alias("_late")])
+    by_isin = Window.partitionBy(S.R_ISIN).orderBy(S.R_DATE)
+    touched = daily.withColumn("_touched", F.col("_late") | F.lag("_late", 1, False).over(by_isin))
+    report = round_measures(with_percent_change(touched))
+    return filter_from_date(report, start).where("_touched").select(*S.REPORT_COLUMNS)
 
 
 def upsert(table: DataFrame, updates: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:

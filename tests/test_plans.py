@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 
+from daybook.jobs import models as JM
 from daybook.jobs import quality as JQ
 from daybook.jobs import report as J
 from helpers import data_dir
@@ -42,3 +43,15 @@ def test_activity_and_quality_plans_stay_in_the_jvm(spark):
     for job in (JQ.instrument_activity, JQ.trading_sessions, JQ.bar_quality_audit, JQ.approx_distinct_instruments):
         plan = executed_plan(job(spark, tables))
         assert "EvalPython" not in plan and "SinglePartition" not in plan
+
+
+def test_restating_reads_the_bars_once(spark):
+    plan = executed_plan(JQ.restate_late_dates(spark, os.path.join(data_dir(), "sf0.01")))
+    final = plan.split("== Initial Plan ==")[0]
+    assert sum("FileScan parquet" in line and "/bars.parquet" in line for line in final.splitlines()) == 1
+
+
+def test_bad_ticks_order_minutes_not_raw_bars(spark):
+    plan = JM.bad_tick_detector(spark, os.path.join(data_dir(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if " Window [" in line or "- Window [" in line]
+    assert windows and all("_minute" in line and "StartPrice" not in line for line in windows)
