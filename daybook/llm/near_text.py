@@ -10,8 +10,10 @@ confirmed on their full sets.
 Copies need not be paired with each other to end in one group.  In two rounds the
 members of a band's bucket are paired with one of them, drawn anew for every
 bucket; the most promising pairs are confirmed and the groups joined.  Members
-that then still share a bucket but no group are all compared by size and
-signature, so no two groups that a link joins stay apart.
+that then still share a bucket but no group are all compared by size, signature
+and parity bits, so no two groups that a link joins stay apart.  Parity bits
+bound from below how many shingles two sets do not share: they rule out pairs
+just under the threshold, which the estimate cannot, and never a link.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from daybook.llm.components import connected_components
 MINIMA = 128
 BAND = 4
 LOW_BITS = 4
+PARITY_BITS = 2048
 # About five standard errors of the estimate from 128 slots.
 ESTIMATE_SLACK = 0.18
 PAIRS_A_ROUND = 3
@@ -81,6 +84,18 @@ def pack_low_bits(least: np.ndarray) -> np.ndarray:
     return np.packbits(planes.astype(np.uint8), axis=1).view(np.int64).ravel()
 
 
+def pack_parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's shingles falls on each of ``PARITY_BITS``."""
+    hits = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((hits & 1).astype(np.uint8)).view(np.int64)
+
+
+def least_difference(a: Column, b: Column) -> Column:
+    """A lower bound of the number of shingles in only one of two sets: each of
+    them turns one parity bit."""
+    return functools.reduce(lambda x, y: x + y, (F.bit_count(a[w].bitwiseXOR(b[w])) for w in range(PARITY_BITS // 64)))
+
+
 def estimated_similarity(a: Column, b: Column) -> Column:
     """Similarity of two sets from their packed low bits, corrected for minima
     that differ but agree in these bits."""
@@ -93,12 +108,12 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """Set size, key of equal sets, bands and packed bits of each document."""
+    """Set size, key of equal sets, bands, packed bits and parities of each document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, keys, bands, bits = [], [], [], []
+            sizes, keys, bands, bits, parities = [], [], [], [], []
             for text in utf8_texts(batch.column("text")):
                 found = shingle_set(text, words, hashes)
                 sizes.append(len(found))
@@ -109,15 +124,16 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                     mixed = (rows * BAND_FACTORS).sum(1, dtype=np.uint64)
                     bands.append(((mixed ^ mixed >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64))
                     bits.append(pack_low_bits(least))
+                    parities.append(pack_parities(found))
                 else:
-                    keys.append(None), bands.append(None), bits.append(None)
+                    keys.append(None), bands.append(None), bits.append(None), parities.append(None)
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, longs), pa.array(bits, longs)],
-                names=["id", "n_shingles", "set_key", "bands", "bits"])
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, longs), pa.array(bits, longs),
+                 pa.array(parities, longs)], names=["id", "n_shingles", "set_key", "bands", "bits", "parities"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {kind}, n_shingles long, set_key binary, bands array<long>, bits array<long>")
+    return docs.mapInArrow(sketch, f"id {kind}, n_shingles long, set_key binary, bands array<long>, bits array<long>, parities array<long>")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -182,7 +198,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, id_co
     sketches = saved(_sketches(rows, words), "near-sketches")
     classes = saved(
         sketches.where("n_shingles > 0").groupBy("set_key")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("bits").alias("bits")),
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "bits", "parities"))),
         "near-classes")
     banded = classes.select("id", F.explode("bands").alias("band"))
     shared = saved(banded.groupBy("band").count().where("count > 1").select("band"), "near-buckets")
@@ -203,9 +219,11 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, id_co
         groups = saved(connected_components(links), "near-groups")
         apart = _apart(members, groups)
     if not apart.isEmpty():
-        side = F.struct("id", "component", "n_shingles", "bits")
+        apart = apart.join(classes.select("id", "parities"), "id")
+        side = F.struct("id", "component", "n_shingles", "bits", "parities")
+        near = least_difference(F.col("x.parities"), F.col("y.parities")) * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
         x, y = apart.select("band", side.alias("x")), apart.select(F.col("band").alias("other_band"), side.alias("y"))
-        across = x.join(y, (F.col("band") == F.col("other_band")) & (F.col("x.component") < F.col("y.component")) & _may_link(percent))
+        across = x.join(y, (F.col("band") == F.col("other_band")) & (F.col("x.component") < F.col("y.component")) & _may_link(percent) & near)
         more = _confirmed(across.select(F.col("x.id").alias("node"), F.col("y.id").alias("other")).distinct(), rows, words, percent)
         groups = saved(connected_components(links.union(more)), "near-groups")
 

@@ -96,6 +96,19 @@ def test_estimated_similarity_follows_the_sets(spark):
     assert abs(df.select(near_text.estimated_similarity(F.col("a"), F.col("b"))).first()[0] - 0.8) < near_text.ESTIMATE_SLACK
 
 
+def test_parities_never_overstate_the_difference(spark):
+    from pyspark.sql import functions as F
+
+    draw = np.random.default_rng(4)
+    both = draw.integers(0, 1 << 63, 900, np.uint64)
+    apart = [draw.integers(0, 1 << 63, (2, n), np.uint64) for n in (0, 1, 60, 150, 3000)]
+    rows = [(x.size, *(near_text.pack_parities(np.concatenate([both, y])).tolist() for y in x)) for x in apart]
+    df = spark.createDataFrame(rows, "n long, a array<long>, b array<long>")
+    got = {r.n: r.least for r in df.select("n", near_text.least_difference(F.col("a"), F.col("b")).alias("least")).collect()}
+    assert all(least <= n for n, least in got.items())
+    assert got[0] == 0 and got[2] in (0, 2) and got[120] > 100
+
+
 def test_language_model_counts_and_probabilities(docs, nothing):
     seen = Counter(w for t in odd_texts() for w in [*tokens(t), b""])
     total = sum(seen.values())
