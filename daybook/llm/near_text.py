@@ -92,8 +92,11 @@ def pack_parities(shingles: np.ndarray) -> np.ndarray:
 
 def least_difference(a: Column, b: Column) -> Column:
     """A lower bound of the number of shingles in only one of two sets: each of
-    them turns one parity bit."""
-    return functools.reduce(lambda x, y: x + y, (F.bit_count(a[w].bitwiseXOR(b[w])) for w in range(PARITY_BITS // 64)))
+    them turns one parity bit.
+
+    One term for each word of the bits would make a join's generated code too
+    long for the JVM to compile."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), lambda n, x: n + F.bit_count(x))
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
