@@ -65,7 +65,7 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Log-probability of every document under a model of nine tenths of them."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    scores = backoff_lm.score_texts(docs, docs.where(fold(10) != 0))
+    scores = backoff_lm.score_texts(docs, fold(10) != 0)
     return scores.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -110,29 +110,36 @@ def test_parities_never_overstate_the_difference(spark):
 
 
 def test_language_model_counts_and_probabilities(docs, nothing):
-    seen = Counter(w for t in odd_texts() for w in [*tokens(t), b""])
+    texts = [[*tokens(t), b""] for t in odd_texts()]
+    seen = Counter(w for t in texts for w in t)
+    pairs = Counter(p for t in texts for p in zip([b"", *t], t))
+    arcs = Counter(state for state, _ in pairs)
     total = sum(seen.values())
-    scale = math.log10(total + 0.1 * (len(seen) + 1))
-    # A coarse share leaves rare words to the join.
-    for row in backoff_lm.score_texts(docs, docs, word_share=1e-3, pair_share=1e-3).collect():
-        own = [*tokens(odd_texts()[row.doc_id]), b""]
+    scale = total + 0.1 * (len(seen) + 1)
+
+    def log(state: bytes, word: bytes) -> float:
+        return math.log10((pairs[state, word] - 0.5 + 0.5 * arcs[state] * (seen[word] + 0.1) / scale) / seen[state])
+
+    for row in [*backoff_lm.score_texts(docs, docs).collect(), *backoff_lm.score_texts(docs, docs.doc_id >= 0, chunk_tokens=100).collect()]:
+        own = texts[row.doc_id]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), len(own), total)
-        assert math.isclose(row.base_score, sum(math.log10(seen[w] + 0.1) - scale for w in own), rel_tol=1e-9)
+        assert math.isclose(row.base_score, sum(math.log10((seen[w] + 0.1) / scale) for w in own), rel_tol=1e-9)
+        assert math.isclose(row.score, sum(map(log, [b"", *own], own)), rel_tol=1e-9)
     assert backoff_lm.score_texts(nothing, nothing).count() == 0
     untrained = backoff_lm.score_texts(docs, nothing).first()
     assert untrained.train_tokens == 0 and untrained.n_known == 0
 
 
-def test_pair_probabilities_sum_to_one(docs):
-    texts = docs.select("text")
-    model = backoff_lm.fit_automaton(texts, backoff_lm.count_words(texts), word_share=0, pair_share=1e-3)
-    single = (model.counts + 0.1) / (model.total + 0.1 * (model.distinct + 1))
-    for state in set((model.arcs // len(model.counts)).tolist()):
-        own = model.arcs // len(model.counts) == state
-        reached = model.arcs[own] % len(model.counts)
-        unseen = 0.1 / (model.total + 0.1 * (model.distinct + 1))
-        rest = (1 - single[reached].sum()) * 10 ** model.failure_logs[state]
-        assert math.isclose((10 ** model.arc_logs[own]).sum() + rest, 1, abs_tol=1e-9) and unseen > 0
+def test_pair_probabilities_sum_to_one():
+    texts = [[*tokens(t), b""] for t in odd_texts()]
+    seen = Counter(w for t in texts for w in t)
+    pairs = Counter(p for t in texts for p in zip([b"", *t], t))
+    arcs = Counter(state for state, _ in pairs)
+    words = [*seen, None]  # and one that no text has
+    single = (np.array([seen[w] for w in words]) + 0.1) / (sum(seen.values()) + 0.1 * len(words))
+    for state in words:
+        after = np.array([pairs[state, w] for w in words])
+        assert math.isclose(backoff_lm.arc_probability(after, np.array(seen[state]), np.array(arcs[state]), single).sum(), 1, abs_tol=1e-9)
 
 
 def vocabulary() -> str:
