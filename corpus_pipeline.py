@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import labelled, mixing, near_text, packing, quality, repeats
@@ -21,6 +21,8 @@ MIX_SHARE = 1.5
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT_ID = 1
 MAX_LABELLED = 20_000
+# The last bytes of a UTF-8 character at a piece's start, the first ones at its end.
+CUT_CHARACTERS = r"\A[\x80-\xBF]+|(?:[\xC2-\xF4]|[\xE0-\xF4][\x80-\xBF]|[\xF0-\xF4][\x80-\xBF]{2})\z"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -38,15 +40,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
+def without_spans(text: Column, spans: Column) -> Column:
+    """``text`` without byte spans, and without the characters that their edges cut."""
+    octets = F.decode(text.cast("binary"), "ISO-8859-1")  # one character for each byte
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))
+    ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.octet_length(text).cast("long")))
+
+    def whole(start: Column, end: Column) -> Column:
+        piece = F.substring(octets, (start + 1).cast("int"), (end - start).cast("int"))
+        return F.regexp_replace(piece, F.lit(CUT_CHARACTERS), F.lit(""))
+
+    return F.encode(F.array_join(F.zip_with(starts, ends, whole), ""), "ISO-8859-1").cast("string")
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without passages found elsewhere; those with nothing left go.
 
     Bytes of a character that a passage's end cuts through go with it.
     """
-    removed, kept = fresh_name(docs, "removed"), fresh_name(docs, "kept")
-    found = repeats.remove_repeats(docs, spans=removed, kept=kept)
-    text = F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("�"), F.lit(""))
-    cut = found.withColumn("text", F.when(F.col(removed).isNull(), F.col("text")).otherwise(text))
+    removed = fresh_name(docs, "removed")
+    found = repeats.remove_repeats(docs, spans=removed)
+    cut = found.withColumn("text", F.when(F.col(removed).isNull(), F.col("text")).otherwise(without_spans(F.col("text"), F.col(removed))))
     rest = cut.where(F.col(removed).isNull() | (F.trim("text") != ""))
     return rest.withColumn("n_chars", F.when(F.col(removed).isNull(), F.col("n_chars")).otherwise(F.length("text")).cast("long")).select(*docs.columns)
 

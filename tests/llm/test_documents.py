@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from daybook.llm import backoff_lm, labelled, mixing, near_text, packing, quality, repeats, toxicity
 
 SCHEMA = "doc_id long, text string, source string, size string, score string, removed string, mix string"
@@ -73,6 +74,16 @@ def test_repeats_match_brute_force(docs, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_cut_passages_leave_whole_characters(spark):
+    """Made-up texts: the bytes next to the passage are equal in both, those of
+    the whole characters are not."""
+    passage = words(9, 80)
+    rows = [(1, f"kept \ufffd é{passage}é tail", 0), (2, f"other ĩ{passage}è end", 0), (3, "alone \ufffd", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: ("kept \ufffd  tail", 12), 2: ("other  end", 10), 3: ("alone \ufffd", 7)}
+
+
 def test_near_duplicates_match_brute_force(docs, nothing):
     sets = [{tuple(w[i : i + 2]) for i in range(max(1, len(w) - 1))} if w else set() for w in map(tokens, odd_texts())]
     group = list(range(len(sets)))
