@@ -3,6 +3,8 @@ the definition of a word."""
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,18 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
 
 
+def file_system(root: str):
+    """The Arrow file system of a folder that tasks write or read, and its path there.
+
+    Hadoop's names for S3 (``s3a``, ``s3n``) mean the same store.
+    """
+    from pyarrow import fs
+
+    if "://" not in root and not root.startswith("file:"):
+        return fs.LocalFileSystem(), root
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]://", "s3://", root))
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

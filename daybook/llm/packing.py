@@ -10,7 +10,6 @@ take the places planned for their length by their rank among equal lengths.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,48 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.llm.common import saved
+from daybook.llm.token_ids import token_ids
 
 PIECE_SCHEMA = "doc_id {id_type}, piece int, start long, length long, ids binary"
-WORD_CACHE_ENTRIES = 1_500_000
-# White space for str.split() that the tokenizer treats as ordinary characters.
-SEPARATOR_CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
-
-
-class WordIds(dict):
-    """Little-endian 32-bit ids of white-space separated words, kept by word."""
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= WORD_CACHE_ENTRIES:
-            self.clear()
-        self[word] = ids
-        return ids
-
-    def of_text(self, text: str) -> bytes:
-        """Ids of a text.  White space never lies inside a token, so the ids of
-        the words in a row are those of the text."""
-        if any(c in text for c in SEPARATOR_CONTROLS):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, text.split()))
-
-
-@functools.lru_cache(maxsize=1)
-def word_ids(definition: str) -> WordIds:
-    """One table of word ids for each Python worker."""
-    return WordIds(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id: int,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Pieces of at most ``capacity`` tokens of each document's ids and its end id.
 
-    The tokenizer must drop white space (a word-level BPE).  ``ids`` holds a
-    piece's ids as little-endian 32-bit integers, ``start`` the ids before it.
+    ``ids`` holds a piece's ids as little-endian 32-bit integers, ``start`` the ids before it.
     A null or empty text is one piece with the end id alone.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -71,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id:
     schema = T._parse_datatype_string(PIECE_SCHEMA.format(id_type=id_type.simpleString()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end, width = word_ids(definition), np.uint32(end_id).tobytes(), 4 * capacity
+        known, end, width = token_ids(definition), np.uint32(end_id).tobytes(), 4 * capacity
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import backoff_lm, exact_search, labelled, mixing, near_text, near_vectors, packing, quality, repeats, toxicity, warc
+from daybook.llm import backoff_lm, exact_search, labelled, mixing, near_text, near_vectors, packing, quality, repeats, token_store, toxicity, warc
 from daybook.llm.common import remove_at_exit
 from daybook.llm.vectors import usable
 from daybook.session import work_dir
@@ -17,6 +17,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT_ID = 1
+STORE_END_ID = 2
 MAX_LABELLED = 20_000
 CERTAIN = 0.7
 
@@ -104,3 +105,13 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     pieces = packing.token_pieces(read_table(spark, tables, "documents"), vocabulary, capacity=SEQUENCE_TOKENS, end_id=END_OF_TEXT_ID)
     summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(summed, capacity=SEQUENCE_TOKENS, order_by=["doc_id", "piece"])
+
+
+def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the token ids of all documents to disk and reads every one back."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    root = work_dir(spark, "tokens")
+    index = token_store.write_tokens(read_table(spark, tables, "documents"), root, vocabulary, end_id=STORE_END_ID)
+    remove_at_exit(spark, root)
+    return token_store.read_tokens(index, root).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.llm.common import saved
+from daybook.llm.common import file_system, saved
 
 RECORD_ID = "urn:x-page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -51,12 +51,6 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _filesystem(root: str):
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(root) if "://" in root or root.startswith("file:") else (fs.LocalFileSystem(), root)
-
-
 def _member(data: bytes) -> bytes:
     """A gzip member of its own."""
     pack = zlib.compressobj(4, zlib.DEFLATED, 31)
@@ -99,7 +93,7 @@ def write_archives(pages: DataFrame, root: str, *, date: str, revisit_bytes: int
         F.when(~F.col("id").eqNullSafe(F.col("first_id")), F.col("first_id")).cast("string").alias("first_id"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = _filesystem(root)
+        files, folder = file_system(root)
         name, out, at = f"{uuid.uuid4().hex}.warc.gz", None, 0
         for batch in batches:
             if out is None:
@@ -129,7 +123,7 @@ def write_index(captures: DataFrame, root: str) -> DataFrame:
     ordered = captures.repartitionByRange("url_key", "archive", "offset").sortWithinPartitions("url_key", "archive", "offset")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = _filesystem(root)
+        files, folder = file_system(root)
         name, out, at, lines = f"{uuid.uuid4().hex}.cdx.gz", None, 0, []
         blocks = []
 
@@ -167,7 +161,7 @@ def read_index(directory: DataFrame, root: str, urls: Sequence[str] | None = Non
     wanted = None if urls is None else sorted({url_key(u) for u in urls})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = _filesystem(root)
+        files, folder = file_system(root)
         for batch in batches:
             for first, last, part, offset, length in zip(*(c.to_pylist() for c in batch.columns)):
                 if wanted is not None and bisect.bisect_left(wanted, first) == bisect.bisect_right(wanted, last):
@@ -210,7 +204,7 @@ def read_records(captures: DataFrame, root: str) -> DataFrame:
     kinds = [pa.string()] * 4 + [pa.int64(), pa.string(), pa.binary()]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = _filesystem(root)
+        files, folder = file_system(root)
         opened, f = None, None
         for batch in batches:
             archives, offsets, lengths = (batch.column(c).to_pylist() for c in ("archive", "offset", "length"))
