@@ -32,7 +32,7 @@ class TokenIds(dict):
         self.space_sign = "Ġ" if self.keeps_space else ""
         self.lower = self.encode("A") == self.encode("a")
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.indivisible = re.compile("|".join(map(re.escape, [*SEPARATOR_CONTROLS, *special])))
+        self.indivisible = (*SEPARATOR_CONTROLS, *special)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text that is encoded at once."""
@@ -62,7 +62,7 @@ class TokenIds(dict):
         Where the vocabulary keeps white space, a space belongs to the word
         after it, unless more white space follows.
         """
-        if self.indivisible.search(text) or self.keeps_space and SPACE_RUN.search(text):
+        if any(map(text.__contains__, self.indivisible)) or self.keeps_space and SPACE_RUN.search(text):
             return self.encode(text)
         words = (FIRST + text).split(" ") if self.keeps_space else text.split()
         return b"".join(map(self.__getitem__, words))

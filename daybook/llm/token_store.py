@@ -164,7 +164,8 @@ def read_tokens(index: DataFrame, root: str, *, id_column: str = "doc_id") -> Da
                     if f.read_at(HEADER_BYTES, 0) != MAGIC + digest:
                         raise ValueError(f"{opened} belongs to another dictionary")
                 data = f.read_at(offsets[i - 1] + lengths[i - 1] - offsets[first], offsets[first])
-                ids = [unpack(data[offsets[j] - offsets[first] :][: lengths[j]]) for j in range(first, i)]
+                at = [offsets[j] - offsets[first] for j in range(first, i)]
+                ids = [unpack(data[a : a + n]) for a, n in zip(at, lengths[first:i])]
                 if [len(x) // 4 for x in ids] != counts[first:i]:
                     raise ValueError(f"damaged documents in {opened}")
                 part = batch.slice(first, i - first)
