@@ -26,7 +26,10 @@ CUT_CHARACTERS = r"\A[\x80-\xBF]+|(?:[\xC2-\xF4]|[\xE0-\xF4][\x80-\xBF]|[\xF0-\x
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that are more likely good than not, judging by the labelled ones."""
+    """Documents that are more likely good than not, judging by the labelled ones.
+
+    Null and empty texts are scored like others; repeated rows share their fate.
+    """
     sample = labelled.labelled_sample(docs, read_table(spark, tables, "labels"), "quality", max_rows=MAX_LABELLED)
     score = fresh_name(docs, "score")
     scored = quality.score_quality(docs, quality.fit_quality(sample), output=score)
@@ -34,10 +37,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
+    """One document, that with the smallest id, of each group of near copies.
+
+    Of rows that are equal in all columns one stays.  Null and empty texts have no
+    copies, and an empty table gives an empty result.
+    """
     groups = near_text.near_duplicates(docs)
     others = saved(groups.where(F.col("doc_id") != F.col("component")).select("doc_id"), "near-dropped")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    again = saved(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    # Only rows whose id repeats are compared whole.
+    return kept.join(again, "doc_id", "left_anti").select(*docs.columns).union(
+        kept.join(again, "doc_id", "left_semi").select(*docs.columns).distinct())
 
 
 def without_spans(text: Column, spans: Column) -> Column:
@@ -54,19 +65,23 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without passages found elsewhere; those with nothing left go.
+    """Documents without passages found elsewhere, of which one copy stays; documents
+    with nothing left go, those with a null text stay.
 
     Bytes of a character that a passage's end cuts through go with it.
     """
     removed = fresh_name(docs, "removed")
-    found = repeats.remove_repeats(docs, spans=removed)
+    found = repeats.remove_repeats(docs, keep_first=True, spans=removed)
     cut = found.withColumn("text", F.when(F.col(removed).isNull(), F.col("text")).otherwise(without_spans(F.col("text"), F.col(removed))))
     rest = cut.where(F.col(removed).isNull() | (F.trim("text") != ""))
     return rest.withColumn("n_chars", F.when(F.col(removed).isNull(), F.col("n_chars")).otherwise(F.length("text")).cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Each document as often as a mix by source weights takes it."""
+    """Each document as often as a mix by source weights takes it.
+
+    A null source is a source of its own, and null texts have no words to take.
+    """
     mix = fresh_name(docs, "mix")
     mixed = mixing.mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE, output=mix)
     copy = fresh_name(mixed, "copy")
@@ -74,7 +89,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 4096 tokens."""
+    """Where each piece of each document goes in sequences of 4096 tokens.
+
+    Null and empty texts are one piece with the end id; repeated rows are packed once each.
+    """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.token_pieces(docs, vocabulary, capacity=SEQUENCE_TOKENS, end_id=END_OF_TEXT_ID)
     summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -144,21 +144,23 @@ def _shorter_ranges(undecided: DataFrame, docs: DataFrame, length: int, width: i
     return joined.mapInArrow(lambda batches: _gathered(cut(batches)), RANGE_SCHEMA)
 
 
-def _compare(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _compare(ranges: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
     """Ranges that repeat from end to end, and those still undecided.
 
+    With ``keep_first`` the one in the document with the smallest key does not count.
+
     Of each repeated range one stays among the undecided while its family has
     unmatched ranges, since these may match a part of it.
     """
     ranges = saved(ranges, "repeat-ranges")
     families = saved(ranges.groupBy("family").count().where("count > 1").select("family"), "repeat-families")
     live = saved(ranges.join(F.broadcast(families) if families.count() <= SEND_ROWS else families, "family"), "repeat-live")
-    place = F.xxhash64("key", "lo")
+    place = F.shiftleft(F.shiftright("key", 31), 31).bitwiseOR(F.col("lo"))  # ordered by document, then start
     same = saved(live.groupBy("family", "name").agg(F.count("*").alias("n"), F.min(place).alias("first")), "repeat-names")
     mixed = same.where("n = 1").select("family", F.lit(True).alias("mixed")).distinct()
     known = saved(same.join(mixed, "family", "left"), "repeat-known")
     marked = saved(live.join(known, ["family", "name"]).select(
-        "key", "lo", "hi", "anchor", "family", (F.col("n") > 1).alias("repeated"),
+        "key", "lo", "hi", "anchor", "family", ((F.col("n") > 1) & (place != F.col("first") if keep_first else F.lit(True))).alias("repeated"),
         ((F.col("n") == 1) | (F.coalesce("mixed", F.lit(False)) & (place == F.col("first")))).alias("undecided")), "repeat-marked")
     return marked.where("repeated").select("key", "lo", "hi"), marked.where("undecided")
 
@@ -191,12 +193,13 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.xxhash64(id_column, text_column)
 
 
-def remove_repeats(docs: DataFrame, *, min_bytes: int = 200, id_column: str = "doc_id", text_column: str = "text",
+def remove_repeats(docs: DataFrame, *, min_bytes: int = 200, keep_first: bool = False, id_column: str = "doc_id", text_column: str = "text",
                    spans: str = "removed", kept: str = "kept") -> DataFrame:
     """``docs`` with the byte ``spans`` that repeat and the ``kept`` other bytes.
 
     A byte is removed when a string of ``min_bytes`` (at least 48) bytes covers
-    it that also starts elsewhere in any text, the same one included.  Null
+    it that also starts elsewhere in any text, the same one included; with
+    ``keep_first`` one copy of each such string stays.  Null
     texts are empty; shorter ones are kept whole.  Rows that are equal in id and
     text repeat each other.  Should ``docs`` have columns of the output's
     names, the new ones get underscores added.
@@ -204,9 +207,9 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 200, id_column: str = "d
     if min_bytes < GRAM:
         raise ValueError(f"min_bytes must be at least {GRAM}")
     keyed = docs.select(document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text")).where(F.octet_length("text") >= min_bytes)
-    repeated, undecided = _compare(_first_ranges(keyed, min_bytes))
+    repeated, undecided = _compare(_first_ranges(keyed, min_bytes), keep_first)
     for width in CUTS:
-        more, undecided = _compare(_shorter_ranges(undecided, keyed, min_bytes, width))
+        more, undecided = _compare(_shorter_ranges(undecided, keyed, min_bytes, width), keep_first)
         repeated = repeated.union(more)
     found = _spans(repeated, min_bytes)
     key, spans, kept = (fresh_name(docs, n) for n in ("repeat_key", spans, kept))

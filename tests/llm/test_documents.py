@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from daybook.llm import backoff_lm, labelled, mixing, near_text, packing, quality, repeats, toxicity
+from daybook.llm import backoff_lm, common, labelled, mixing, near_text, packing, quality, repeats, toxicity
 
 SCHEMA = "doc_id long, text string, source string, size string, score string, removed string, mix string"
 
@@ -74,14 +74,46 @@ def test_repeats_match_brute_force(docs, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_first_copies_of_repeats_stay(docs):
+    """Every string of 200 bytes is still there, and those next to no edge once."""
+    texts = [(t or "").encode() for t in dict.fromkeys(odd_texts())]
+    unique = docs.where("doc_id <> 6")  # equal to 5
+    kept = [bytes(r.kept) for r in repeats.remove_repeats(unique, keep_first=True).collect()]
+    passage = words(1, 120).encode()
+    assert sum(t.count(passage[:250]) for t in texts) > 2 and sum(passage[20:230] in k for k in kept) == 1
+    assert sum(map(len, kept)) < sum(map(len, texts))
+
+
 def test_cut_passages_leave_whole_characters(spark):
     """Made-up texts: the bytes next to the passage are equal in both, those of
     the whole characters are not."""
     passage = words(9, 80)
-    rows = [(1, f"kept \ufffd é{passage}é tail", 0), (2, f"other ĩ{passage}è end", 0), (3, "alone \ufffd", 7)]
+    rows = [(1, f"kept \ufffd é{passage}é tail", 0), (2, f"other ĩ{passage}è end", 0), (3, "alone \ufffd", 7), (4, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
-    assert got == {1: ("kept \ufffd  tail", 12), 2: ("other  end", 10), 3: ("alone \ufffd", 7)}
+    cut = {1: ("kept \ufffd  tail", 12), 2: ("other  end", 10)}
+    whole = {i: (t, n) for i, t, n in rows}
+    assert got in ({**whole, 1: cut[1]}, {**whole, 2: cut[2]})
+
+
+def test_pipeline_keeps_repeated_rows_once(spark, tmp_path):
+    """Made-up documents, one of them twice, a null text, and two that share a passage."""
+    texts = [words(i, 150) for i in range(40)]
+    texts[1] += " " + texts[0][:600]
+    rows = [(i, t, "en", "ab"[i % 2], len(t)) for i, t in enumerate(texts)] + [(40, None, None, None, None)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([*rows, rows[7]], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = common.saved(stage(spark, docs, str(tmp_path)), "test-stage")
+    kept = {r.doc_id: r.text for r in docs.collect()}
+    assert docs.count() == len(kept) == 41 and kept[7] == texts[7] and kept[40] is None
+    assert sum(texts[0][20:580] in (t or "") for t in kept.values()) == 1
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} >= {7}
+    docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    spark.read.parquet(f"{tmp_path}/labels.parquet").write.parquet(f"{tmp_path}/none/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
 
 
 def test_near_duplicates_match_brute_force(docs, nothing):
