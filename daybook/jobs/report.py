@@ -114,4 +114,4 @@ def top_daily_movers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
 def map_columns(spark: SparkSession, tables_dir: str, config: str = "daily_report_renamed") -> DataFrame:
     """The bars under the column names that a job's settings list by role."""
     names = read_table(spark, tables_dir, REPORT_CONFIGS).where(F.col("config_name") == config).first()["source_names"]
-    return S.map_columns(read_table(spark, tables_dir, BARS), {v: k for k, v in S.source_renames(names.asDict()).items()})
+    return S.map_columns(read_table(spark, tables_dir, BARS), S.role_names(names.asDict()))

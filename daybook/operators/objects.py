@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook import schemas as S
-from daybook.functions.dates import as_date, date_text, key_date
+from daybook.functions.dates import parse_iso_date, as_date, date_text, key_date
 
 LISTING_COLUMNS = ["object_key", "size_bytes", "last_modified"]
 
@@ -105,3 +105,26 @@ def late_objects(listing: DataFrame, late_after_days: int = 2) -> DataFrame:
     return listing.where(
         kd.isNotNull() & (F.col("last_modified") >= start + F.make_dt_interval(F.lit(late_after_days)))
     ).select("object_key")
+
+
+def first_run_per_object(listing: DataFrame, jobs: DataFrame, runs: DataFrame, months_back: int = 12) -> DataFrame:
+    """For each dated object and job, the first scheduled run after it landed whose
+    horizon reaches the object's date, and the hours until then.
+
+    Runs and objects of one job and key date are put in one order of time, and each
+    object takes the next run in it.  Runs are repeated for every date that they
+    reach, which grows with the calendar but not with the objects.
+    """
+    jobs = F.broadcast(jobs.select("config_name", "first_date"))  # one row per job
+    objects = listing.select("object_key", "last_modified", parse_iso_date(F.substring("object_key", 1, 10)).alias("key_date"))
+    wanted = objects.join(jobs, F.col("key_date") >= F.col("first_date")).drop("first_date")
+    horizon = F.add_months("as_of", -months_back)
+    able = runs.join(jobs, "config_name").where(horizon >= F.col("first_date")).select(
+        "config_name", "run_id", "run_ts", F.explode(F.sequence("first_date", horizon)).alias("key_date"))
+    both = wanted.select("config_name", "key_date", F.col("last_modified").alias("at"), F.lit(0).alias("is_run"), "object_key", F.lit(None).cast("bigint").alias("run_id")).union(
+        able.select("config_name", "key_date", F.col("run_ts").alias("at"), F.lit(1).alias("is_run"), F.lit(None).cast("string").alias("object_key"), "run_id"))
+    onward = Window.partitionBy("config_name", "key_date").orderBy("at", "is_run", "run_id").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    run = F.first(F.when(F.col("is_run") == 1, F.struct("run_id", F.col("at").alias("run_ts"))), ignorenulls=True).over(onward)
+    found = both.withColumn("run", run).where("is_run = 0")
+    wait = F.timestamp_diff("MICROSECOND", F.col("at"), F.col("run.run_ts")) / 3.6e9
+    return found.select("object_key", "config_name", "key_date", F.col("at").alias("last_modified"), "run.run_id", "run.run_ts", wait.alias("wait_hours"))

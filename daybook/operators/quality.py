@@ -89,8 +89,12 @@ def split_bars(bars: DataFrame, clean_path: str, quarantine_path: str) -> tuple[
     """Write clean bars and quarantined bars (with their reason) to two new
     tables; every input row lands in exactly one.  Returns both tables read
     back."""
-    tagged = tag_quarantine(bars)
-    spark = bars.sparkSession
+    return split_tagged(tag_quarantine(bars), clean_path, quarantine_path)
+
+
+def split_tagged(tagged: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """``split_bars`` for bars that have their ``reason`` already."""
+    spark = tagged.sparkSession
     tagged.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean_path)
     tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
@@ -102,13 +106,12 @@ def logical_object_key(source_key: Column | str = S.SOURCE_KEY) -> Column:
     return F.regexp_replace(k, REDELIVERED_SUFFIX + r"\.csv$", ".csv")
 
 
-def redelivery_dedup(bars: DataFrame) -> DataFrame:
-    """Keep the latest delivery of each source object, then one copy of rows
-    repeated in all columns (nulls and NaNs equal).
+def latest_deliveries(bars: DataFrame) -> DataFrame:
+    """The bars of each source object's latest delivery.
 
-    The latest delivery is found on a table with one row per object key,
-    joined back by key; ``join_small`` broadcasts it only under a checked
-    row count, otherwise adaptive execution splits a hot object's partition.
+    It is found on a table with one row per object key, joined back by key;
+    ``join_small`` broadcasts that only under a checked size, otherwise adaptive
+    execution splits a hot object's partition.
     """
     latest = (
         bars.groupBy(S.SOURCE_KEY, S.INGESTED_AT)
@@ -118,6 +121,10 @@ def redelivery_dedup(bars: DataFrame) -> DataFrame:
         .where(F.col(S.INGESTED_AT) == F.col("_latest"))
         .select(S.SOURCE_KEY, S.INGESTED_AT)
     )
-    kept = join_small(bars, latest, [S.SOURCE_KEY, S.INGESTED_AT], "left_semi")
-    return kept.select(*bars.columns).dropDuplicates()
+    return join_small(bars, latest, [S.SOURCE_KEY, S.INGESTED_AT], "left_semi").select(*bars.columns)
 
+
+def redelivery_dedup(bars: DataFrame) -> DataFrame:
+    """Keep the latest delivery of each source object, then one copy of rows
+    repeated in all columns (nulls and NaNs equal)."""
+    return latest_deliveries(bars).dropDuplicates()

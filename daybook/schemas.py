@@ -112,12 +112,17 @@ def source_renames(source_names: Mapping[str, str | None] | None) -> dict[str, s
 
     A role set to ``None`` keeps its default name.
     """
-    out = {}
-    for role, default in SOURCE_ROLES.items():
-        name = (source_names or {}).get(role)
-        if name is not None and name != default:
-            out[name] = default
-    return out
+    return {name: default for default, name in role_names(source_names).items() if name != default}
+
+
+def role_names(source_names: Mapping[str, str | None] | None) -> dict[str, str]:
+    """A job's source column name for every default one; ``None`` keeps the default.
+
+    Two roles with one name are an error."""
+    names = {default: (source_names or {}).get(role) or default for role, default in SOURCE_ROLES.items()}
+    if len(set(names.values())) < len(names):
+        raise ValueError(f"two roles share a column name: {names}")
+    return names
 
 
 def target_renames(target_names: Mapping[str, str | None] | None) -> dict[str, str]:

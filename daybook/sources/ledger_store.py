@@ -43,7 +43,12 @@ class LedgerStore:
         v = current_version(self.spark, self.folder)
         if v is not None:
             return version_path(self.folder, v)
-        return self.path if self.is_plain() else None
+        if self.is_plain():
+            return self.path
+        fs, path = filesystem(self.spark, self.path)
+        if fs.exists(path):
+            raise ValueError(f"{self.path} exists but holds no readable ledger")
+        return None
 
     def is_plain(self) -> bool:
         """Whether the path holds a ledger without versions."""

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from helpers import assert_same_rows, data_dir, duckdb_rows
-from daybook.jobs import ledger, ledger_sql, objects, objects_sql, publish, publish_sql, quality, quality_sql
+from daybook.jobs import ledger, ledger_sql, market, market_sql, objects, objects_sql, publish, publish_sql, quality, quality_sql
 
 CASES = [
     ("ledger_scan", ledger.ledger_scan, ledger_sql.LEDGER_SCAN_SQL),
@@ -37,6 +37,14 @@ CASES = [
     ("restate_late_dates", quality.restate_late_dates, quality_sql.RESTATE_LATE_DATES_SQL),
     ("report_table_upsert", quality.report_table_upsert, quality_sql.REPORT_TABLE_UPSERT_SQL),
     ("report_run_diff", quality.report_run_diff, quality_sql.REPORT_RUN_DIFF_SQL),
+    ("trusted_daily_report", market.trusted_daily_report, market_sql.TRUSTED_DAILY_REPORT_SQL),
+    ("instrument_market_beta", market.instrument_market_beta, market_sql.INSTRUMENT_MARKET_BETA_SQL),
+    ("trailing_price_indicators", market.trailing_price_indicators, market_sql.TRAILING_PRICE_INDICATORS_SQL),
+    ("instrument_drawdowns", market.instrument_drawdowns, market_sql.INSTRUMENT_DRAWDOWNS_SQL),
+    ("market_day_summary", market.market_day_summary, market_sql.MARKET_DAY_SUMMARY_SQL),
+    ("volume_totals", market.volume_totals, market_sql.VOLUME_TOTALS_SQL),
+    ("session_market_share", market.session_market_share, market_sql.SESSION_MARKET_SHARE_SQL),
+    ("first_run_per_object", market.first_run_per_object, market_sql.FIRST_RUN_PER_OBJECT_SQL),
     ("csv_sink", publish.csv_sink, publish_sql.CSV_SINK_SQL),
     ("parquet_sink", publish.parquet_sink, publish_sql.PARQUET_SINK_SQL),
     ("sink_by_extension", publish.sink_by_extension, publish_sql.SINK_BY_EXTENSION_SQL),

@@ -13,6 +13,7 @@ from daybook.operators.ledger import ledger_rows
 from daybook.operators.objects import dates_frame
 from daybook.plans import incremental as inc
 from daybook.plans.config import ReportJob
+from daybook.plans.lookback import report_with_prior_close
 from daybook.sinks.writers import UnsupportedFormatError
 from daybook.sources.ledger_store import LedgerStore
 from test_report_rules import EDGE_BARS
@@ -219,3 +220,30 @@ def test_output_format_from_key():
     for bad in ("a/b.txt", "a/b.CSV", "a/report_%Y-%m-%d", "a.csv/b"):
         with pytest.raises(UnsupportedFormatError):
             format_from_key(bad)
+
+
+def test_previous_closes_come_from_wherever_they_lie(spark, tmp_path):
+    """Made-up bars: one lies in an object keyed a month before its date, one in an
+    object keyed after it, and one instrument last traded weeks before."""
+    bars = {"2022-02-01": [("A", "2022-02-01", 10), ("A", "2022-03-21", 20)], "2022-03-22": [("A", "2022-03-22", 30), ("B", "2022-03-22", 8)],
+            "2022-03-25": [("A", "2022-03-23", 60), ("A", "2022-03-25", 99)], "2022-02-02": [("B", "2022-02-02", 4)], "2022-02-03": []}
+    source, target = tmp_path / "source", str(tmp_path / "target")
+    source.mkdir()
+
+    def land(key, rows):
+        lines = [f"{i},{d},09:00,{p},{p},{p},{p},1" for i, d, p in rows]
+        (source / f"{key}_bars.csv").write_text("\n".join([HEADER, *lines]) + "\n")
+
+    for key, rows in bars.items():
+        land(key, rows)
+    done = [D(2022, 3, 22) + dt.timedelta(days=i) for i in range(2, 20)]
+    seed_ledger(spark, target, done)
+
+    def changes():
+        rows = report_with_prior_close(spark, JOB, str(source), target, D(2023, 4, 1)).collect()
+        return {(r.isin, r.trade_date): (r.close_price, r.change_pct) for r in rows}
+
+    first = {("A", D(2022, 3, 22)): (30.0, 50.0), ("B", D(2022, 3, 22)): (8.0, 100.0), ("A", D(2022, 3, 23)): (60.0, 100.0)}
+    assert changes() == first
+    land("2022-01-05", [("B", "2022-03-20", 16)])  # arrives after the first run
+    assert changes() == {**first, ("B", D(2022, 3, 22)): (8.0, -50.0)}
