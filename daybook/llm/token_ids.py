@@ -10,13 +10,11 @@ import functools
 import re
 import struct
 
-WORDS_HELD = 600_000  # in each Python worker, about 200 bytes each
+WORDS_HELD = 1_000_000  # in each Python worker, about 200 bytes each
 LONGEST_HELD = 40  # characters; longer words rarely come again
 # White space in Python's eyes that tokenizers treat as ordinary characters.
 SEPARATOR_CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 FIRST = "\x1f"  # marks the first word of a text, which no space precedes
-# Where splitting at single spaces would cut a run of white space.
-SPACE_RUN = re.compile(r" (?:\s|\Z)")
 # Plain letters that no other letter or mark follows, and the rest of the word.
 CORE = re.compile(r"\x1f?([A-Za-z]++)(?=[\x00-\x7F]|\Z)(.*)", re.DOTALL)
 
@@ -27,7 +25,7 @@ class TokenIds(dict):
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.words_held = Tokenizer.from_str(definition), WORDS_HELD
         self.keeps_space = self.encode("a b") != self.encode("a  b")
         self.space_sign = "Ġ" if self.keeps_space else ""
         self.lower = self.encode("A") == self.encode("a")
@@ -39,7 +37,9 @@ class TokenIds(dict):
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes | None:
+        if self.keeps_space and (not word or word[-1].isspace() or word[word[0] == FIRST :][:1].isspace()):
+            return None  # a run of white space may go on in the next word
         core = CORE.match(word)
         if core:  # plain letters go straight to the merges
             letters, rest = core.groups()
@@ -47,11 +47,11 @@ class TokenIds(dict):
             tokens = self.tokenizer.model.tokenize(letters if word[0] == FIRST else self.space_sign + letters)
             ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
             if rest:
-                ids += self[FIRST + rest]
+                ids += self.encode(rest) if rest[0].isspace() else self[FIRST + rest]
         else:
             ids = self.encode(word[1:] if word[:1] == FIRST else " " + word if self.keeps_space else word)
         if len(word) <= LONGEST_HELD:
-            if len(self) >= WORDS_HELD:
+            if len(self) >= self.words_held:
                 self.clear()
             self[word] = ids
         return ids
@@ -62,10 +62,14 @@ class TokenIds(dict):
         Where the vocabulary keeps white space, a space belongs to the word
         after it, unless more white space follows.
         """
-        if any(map(text.__contains__, self.indivisible)) or self.keeps_space and SPACE_RUN.search(text):
+        if any(map(text.__contains__, self.indivisible)):
+            return self.encode(text)
+        if not self.keeps_space:
+            return b"".join(map(self.__getitem__, text.split()))
+        try:
+            return b"".join(map(self.__getitem__, (FIRST + text).split(" ")))
+        except TypeError:  # a word without ids of its own
             return self.encode(text)
-        words = (FIRST + text).split(" ") if self.keeps_space else text.split()
-        return b"".join(map(self.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=1)

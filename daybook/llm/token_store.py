@@ -87,7 +87,7 @@ def write_tokens(docs: DataFrame, root: str, tokenizer_file: str, *, end_id: int
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = token_ids(definition), struct.pack("<I", end_id)
-        pack = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
+        pack = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
