@@ -22,6 +22,7 @@ from daybook.llm.common import saved
 from daybook.llm.token_ids import token_ids
 
 PIECE_SCHEMA = "doc_id {id_type}, piece int, start long, length long, ids binary"
+WORDS_HELD = 300_000  # by a task, about 200 bytes each
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id: int,
@@ -39,6 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end, width = token_ids(definition), np.uint32(end_id).tobytes(), 4 * capacity
+        known.words_held = WORDS_HELD
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
@@ -54,6 +56,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id:
                     [part.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(numbers, pa.int32()),
                      pa.array(numbers * capacity), pa.array([len(x) // 4 for x in ids], pa.int64()),
                      pa.array(ids, pa.binary())], names=["doc_id", "piece", "start", "length", "ids"])
+        # Later stages of a job run in the same workers and need the room.
+        known.clear()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(cut, schema)
 
