@@ -5,15 +5,15 @@ the product of two vectors is the weight of the pair.  So a mild insult next to
 a group's name can count for more than the two words by themselves.
 
 Terms are a document's words and word beginnings, each as "at least once",
-"twice" and "four times", hashed into buckets, and the class of its length.  The
-buckets that tell the labels apart best (chi-squared) are kept.
+"twice" and "four times", hashed into buckets, and the class of its length.  All
+of them take part: a term that is as common in both classes may matter next to
+another one.  Those that tell the labels apart by themselves get larger inputs.
 """
 
 from __future__ import annotations
 
 import itertools
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.llm.common import lower_words, saved, utf8_texts
+from daybook.llm.common import lower_words, utf8_texts
 
 CODES = 1 << 18
 BEGINNINGS = (4, 5, 6, 7)
 TIMES = (1, 2, 4)
 LENGTH_CLASSES = 16
-LEAST_STEPS = 600
-ROWS_A_TERM = 4
+WIDTH = len(TIMES) * CODES + LENGTH_CLASSES
+STEPS = 25_000  # in training, if that is at least LEAST_PASSES over the sample
+LEAST_PASSES, MOST_PASSES = 2, 40
 WORD_CACHE_ENTRIES = 500_000
 
 
@@ -41,80 +42,44 @@ def word_codes(word: bytes) -> tuple[int, ...]:
 
 
 class Terms(dict):
-    """Terms of texts, with the codes of each word kept by word.
-
-    With ``kept``, the sorted terms of a model, terms are positions among them
-    and all others are left out.
-    """
-
-    def __init__(self, kept: np.ndarray | None = None):
-        self.position = None if kept is None else {int(t): i for i, t in enumerate(kept)}
-        self.used = None if kept is None else {int(t) % CODES for t in kept}
+    """Terms of texts, with the codes of each word kept by word."""
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         if len(self) >= WORD_CACHE_ENTRIES:
             self.clear()
-        codes = word_codes(word)
-        found = self[word] = codes if self.used is None else tuple(c for c in codes if c in self.used)
+        found = self[word] = word_codes(word)
         return found
 
-    def of_text(self, text: bytes) -> list[int]:
+    def of_text(self, text: bytes) -> np.ndarray:
         words = lower_words(text)
-        counted = Counter(itertools.chain.from_iterable(map(self.__getitem__, words)))
-        found = [level * CODES + code for code, n in counted.items() for level, least in enumerate(TIMES) if n >= least]
-        if self.position is not None:
-            found = [self.position[t] for t in found if t in self.position]
-        size = min(len(words).bit_length(), LENGTH_CLASSES - 1)
-        return [*found, (len(TIMES) * CODES if self.position is None else len(self.position)) + size]
+        codes, times = np.unique(np.fromiter(itertools.chain.from_iterable(map(self.__getitem__, words)), np.int64), return_counts=True)
+        size = len(TIMES) * CODES + min(len(words).bit_length(), LENGTH_CLASSES - 1)
+        return np.concatenate([*(level * CODES + codes[times >= least] for level, least in enumerate(TIMES)), [size]])
 
 
 @dataclass
 class FactorizationMachine:
-    """``bias``, and weights and pair vectors of the ``kept`` terms and length classes."""
+    """``bias``, and the weight and pair vector of every term."""
 
-    kept: np.ndarray
     bias: float
     weights: np.ndarray
     vectors: np.ndarray
 
-    def score(self, terms: list[int]) -> float:
+    def score(self, terms: np.ndarray) -> float:
         """Probability of the label 1."""
         v = self.vectors[terms]
-        z = self.bias + self.weights[terms].sum() + 0.5 * ((v.sum(0) ** 2).sum() - (v * v).sum())
+        total = v.sum(0)
+        z = self.bias + self.weights[terms].sum() + 0.5 * (total @ total - np.vdot(v, v))
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def _telling_terms(sample: DataFrame, most: int) -> np.ndarray:
-    """The terms with the highest chi-squared statistic against the label.
-
-    A sample of few rows supports few terms."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, seen = Terms(), np.zeros((2, len(TIMES) * CODES), np.int64)
-        for batch in batches:
-            for text, label in zip(utf8_texts(batch.column("text")), batch.column("label").to_pylist()):
-                seen[int(label == 1), terms.of_text(text)[:-1]] += 1
-        found = np.flatnonzero(seen.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[0, found]), pa.array(seen[1, found])],
-                                         names=["term", "without", "with"])
-
-    total = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("p")).first()
-    hits, seen = F.sum("with"), F.sum("with") + F.sum("without")
-    expected = seen * total["p"] / max(1, total["n"])
-    score = (hits - expected) * (hits - expected) / F.greatest(expected * (1 - seen / (total["n"] + 1)), F.lit(1e-9))
-    best = (sample.mapInArrow(count, "term long, without long, with long").groupBy("term")
-            .agg(score.alias("score"), seen.alias("seen")).where("seen >= 3")
-            .orderBy(F.desc("score"), "term").limit(min(most, total["n"] // ROWS_A_TERM)).collect())
-    return np.sort(np.array([r["term"] for r in best], np.int64))
-
-
-def _term_rows(sample: DataFrame, kept: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Labels and kept terms of the sampled documents."""
+def _term_rows(sample: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Labels and terms of the sampled documents."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = Terms(kept)
+        terms = Terms()
         for batch in batches:
-            packed = [np.array(sorted(terms.of_text(t)), np.int32).tobytes() for t in utf8_texts(batch.column("text"))]
+            packed = [terms.of_text(t).astype(np.int32).tobytes() for t in utf8_texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(packed, pa.binary())], names=["label", "terms"])
 
     rows = sample.mapInArrow(find, "label int, terms binary").toArrow()  # bounded by the sample
@@ -122,38 +87,51 @@ def _term_rows(sample: DataFrame, kept: np.ndarray) -> tuple[np.ndarray, list[np
     return np.array([x[0] == 1 for x in pairs], np.float32), [np.frombuffer(x[1], np.int32) for x in pairs]
 
 
-def fit_factorization_machine(sample: DataFrame, *, terms: int = 2048, factors: int = 8, epochs: int = 12,
-                              rate: float = 0.05, decay: float = 1e-4, batch: int = 256) -> FactorizationMachine:
+def _inputs(y: np.ndarray, found: list[np.ndarray], least: float, certain: float) -> np.ndarray:
+    """What each term adds where it occurs: its deviation from the labels' share in
+    standard errors, as a part of ``certain`` and between ``least`` and 1; terms
+    that the sample lacks add nothing."""
+    seen, hits = (np.bincount(np.concatenate(rows), minlength=WIDTH) if rows else np.zeros(WIDTH)
+                  for rows in (found, [x for x, label in zip(found, y) if label]))
+    share = float(y.mean())
+    apart = np.abs(hits - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
+    return np.where(seen > 2, np.clip(apart / certain, least, 1), np.where(seen > 0, least, 0)).astype(np.float32)
+
+
+def fit_factorization_machine(sample: DataFrame, *, factors: int = 8, rate: float = 0.1, decay: float = 1e-4,
+                              least_input: float = 0.05, certain: float = 10.0) -> FactorizationMachine:
     """Fits on rows of ``text`` and ``label`` (0 or 1), by AdaGrad on log loss.
 
-    Small samples get more than ``epochs`` passes, for at least 600 steps.
-    Without rows of both labels the model gives the label's share everywhere.
+    Small samples get more passes than large ones.  Without rows of both labels
+    the model gives the label's share everywhere.
     """
-    sample = saved(sample.repartition(8), "toxicity-sample")
-    kept = _telling_terms(sample, terms)
-    y, found = _term_rows(sample, kept)
-    n, positive, width = len(y), float(y.sum()), len(kept) + LENGTH_CLASSES
+    y, found = _term_rows(sample)
+    n, positive = len(y), float(y.sum())
     bias = float(np.log((positive + 0.5) / (n - positive + 0.5)))
+    w, v = np.zeros(WIDTH, np.float32), np.zeros((WIDTH, factors), np.float32)
     if not 0 < positive < n:
-        return FactorizationMachine(kept, bias, np.zeros(width), np.zeros((width, factors)))
-
-    rng = np.random.default_rng(0)
-    w, v = np.zeros(width, np.float32), rng.normal(0, 0.01, (width, factors)).astype(np.float32)
-    gw, gv, gb = np.full(width, 1e-6, np.float32), np.full((width, factors), 1e-6, np.float32), 1e-6
-    for _ in range(max(epochs, -(-LEAST_STEPS * batch // n))):
-        order = rng.permutation(n)
-        for rows in (order[i : i + batch] for i in range(0, n, batch)):
-            x = np.zeros((len(rows), width), np.float32)
-            for k, r in enumerate(rows):
-                x[k, found[r]] = 1
-            xv = x @ v
-            z = bias + x @ w + 0.5 * ((xv**2).sum(1) - x @ (v * v).sum(1))
-            error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[rows]) / len(rows)
-            step_w = error @ x + decay * w
-            step_v = x.T @ (error[:, None] * xv) - (error @ x)[:, None] * v + decay * v
-            gw, gv, gb = gw + step_w**2, gv + step_v**2, gb + float(error.sum()) ** 2
-            w, v, bias = w - rate * step_w / np.sqrt(gw), v - rate * step_v / np.sqrt(gv), bias - rate * float(error.sum()) / gb**0.5
-    return FactorizationMachine(kept, bias, w, v)
+        return FactorizationMachine(bias, w, v)
+
+    rng, inputs = np.random.default_rng(0), _inputs(y, found, least_input, certain)
+    v += rng.normal(0, 0.05, v.shape)
+    gw, gv, gb = np.full_like(w, 1e-4), np.full_like(v, 1e-4), 1e-4
+    for _ in range(min(max(STEPS // n, LEAST_PASSES), MOST_PASSES)):
+        for i in rng.permutation(n):
+            terms = found[i]
+            x, own, pair = inputs[terms], w[terms], v[terms]
+            total = x @ pair
+            scaled = x[:, None] * pair
+            z = bias + x @ own + 0.5 * (total @ total - np.vdot(scaled, scaled))
+            error = np.float32(1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[i])
+            step = error * x + decay * own
+            gw[terms] += step * step
+            w[terms] = own - rate * step / np.sqrt(gw[terms])
+            step = (error * x)[:, None] * (total - scaled) + decay * pair
+            gv[terms] += step * step
+            v[terms] = pair - rate * step / np.sqrt(gv[terms])
+            gb += float(error) ** 2
+            bias -= rate * float(error) / gb**0.5
+    return FactorizationMachine(bias, w * inputs, v * inputs[:, None])
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, *, id_column: str = "doc_id",
@@ -164,11 +142,12 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, *, id_column: s
     """
     rows = docs.select(F.col(id_column), F.col(text_column).alias("scored_text"))
     schema = T.StructType([rows.schema[0], T.StructField("score", T.DoubleType())])
+    machine = docs.sparkSession.sparkContext.broadcast(model)  # 28 MB at 8 factors
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = Terms(model.kept)
+        terms, fitted = Terms(), machine.value
         for batch in batches:
-            scores = [model.score(index.of_text(t)) for t in utf8_texts(batch.column(1))]
+            scores = [fitted.score(terms.of_text(t)) for t in utf8_texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=[id_column, "score"])
 
     return rows.mapInArrow(score, schema)
