@@ -1,8 +1,8 @@
 """Text quality from a Naive Bayes support vector machine over n-grams.
 
 The tokens are word shapes (``Word`` and ``the`` become ``Aaa`` and ``aa``,
-``|`` stays itself) with a mark for a word that repeats the one before, so the
-n-grams describe how a text is written rather than what it is about.  Each
+``|`` stays itself) with a mark for a word that repeats the one before, so longer
+n-grams describe how a text is written.  Single words count as themselves too.  Each
 n-gram's indicator is scaled by the log ratio of its frequency in good and bad
 texts; a linear model with hinge loss is then fitted by dual coordinate descent.
 """
@@ -40,11 +40,11 @@ class Shapes(dict):
         return found
 
     def ngrams(self, text: bytes, most: int) -> np.ndarray:
-        """Buckets of the distinct n-grams of up to ``most`` shapes."""
+        """Buckets of the distinct words and n-grams of up to ``most`` shapes."""
         codes = np.fromiter(map(self.__getitem__, text.split()), np.int64)
         shapes = codes & 0x7FFFFFFF
         shapes[1:][codes[1:] == codes[:-1]] = REPEATED
-        found, run = [], np.zeros(len(shapes), np.uint64)
+        found, run = [(codes >> 31).astype(np.uint64) << np.uint64(1)], np.zeros(len(shapes), np.uint64)
         for n in range(1, most + 1):
             run = run[: len(shapes) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + shapes[n - 1 :].astype(np.uint64) + np.uint64(n)
             found.append(run)
