@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from daybook.llm.common import fresh_name, saved, utf8_texts
 
 GRAM = 48
-SEGMENT = 1 << 23
+SEGMENT = 1 << 19  # starts ranked at once, about 80 bytes each
 CUTS = (12, 1)
 SEND_ROWS = 2_000_000  # rows of a few numbers that may be sent to every task
 FIRST, SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -120,26 +120,32 @@ def _shorter_ranges(undecided: DataFrame, docs: DataFrame, length: int, width: i
     wanted = saved(undecided.groupBy("key").agg(F.collect_list(F.struct("lo", "hi", "anchor", "family")).alias("ranges")), "repeat-undecided")
     joined = docs.join(F.broadcast(wanted) if undecided.count() <= SEND_ROWS else wanted, "key").select("key", "text", "ranges")
 
+    def cut_segment(key: int, text: bytes, lo: np.ndarray, hi: np.ndarray, anchor: np.ndarray, family: np.ndarray) -> pa.RecordBatch:
+        at = int(lo.min())
+        found = substring_ranks(np.frombuffer(text, np.uint8, int(hi.max()) + length - at, at), (length, core))
+        ranks, cores = found[length], found[core]
+        lo, size, anchor = lo - at, hi - lo + 1, anchor - at
+        owner = np.repeat(np.arange(len(lo)), size)
+        start = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size) + lo[owner]
+        part = (start - anchor[owner]) // width
+        edge = np.flatnonzero((part[1:] != part[:-1]) | (owner[1:] != owner[:-1]))
+        first, last = np.concatenate([[0], edge + 1]), np.concatenate([edge, [len(start) - 1]])
+        own = owner[first]
+        shared = cores[anchor[own] + width * part[first] + width - 1]
+        family_part = pair_rank(family[own].astype(np.int64).view(np.uint64), part[first].view(np.uint64))
+        return _batch(key, start[first] + at, start[last] + at, anchor[own] + at, pair_rank(family_part, shared),
+                      _named(ranks, start[first], start[last], anchor[own]))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ranges = batch.column("ranges")
             flat, offsets = ranges.flatten(), np.concatenate([[0], np.cumsum(np.asarray(ranges.value_lengths()))])
             fields = [np.asarray(flat.field(i)) for i in range(4)]
             for i, (key, text) in enumerate(zip(batch.column("key").to_pylist(), utf8_texts(batch.column("text")))):
-                lo, hi, anchor, family = (f[offsets[i] : offsets[i + 1]] for f in fields)
-                found = substring_ranks(np.frombuffer(text, np.uint8), (length, core))
-                ranks, cores = found[length], found[core]
-                size = hi - lo + 1
-                owner = np.repeat(np.arange(len(lo)), size)
-                start = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size) + lo[owner]
-                part = (start - anchor[owner]) // width
-                edge = np.flatnonzero((part[1:] != part[:-1]) | (owner[1:] != owner[:-1]))
-                first, last = np.concatenate([[0], edge + 1]), np.concatenate([edge, [len(start) - 1]])
-                own = owner[first]
-                shared = cores[anchor[own] + width * part[first] + width - 1]
-                family_part = pair_rank(family[own].astype(np.int64).view(np.uint64), part[first].view(np.uint64))
-                yield _batch(key, start[first], start[last], anchor[own], pair_rank(family_part, shared),
-                             _named(ranks, start[first], start[last], anchor[own]))
+                own = [f[offsets[i] : offsets[i + 1]] for f in fields]
+                segment = own[0] // SEGMENT
+                for at in np.unique(segment):
+                    yield cut_segment(key, text, *(f[segment == at] for f in own))
 
     return joined.mapInArrow(lambda batches: _gathered(cut(batches)), RANGE_SCHEMA)
 

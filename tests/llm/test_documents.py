@@ -74,6 +74,14 @@ def test_repeats_match_brute_force(docs, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_repeats_across_the_segments_of_a_long_text(spark):
+    text = words(7, 300_000)
+    at = repeats.SEGMENT - 300
+    rows = [(1, text), (2, "#" + text[at : at + 600] + "#"), (3, "#" + text[2 * at : 2 * at + 201] + "#")]
+    got = {r.doc_id: [tuple(s) for s in r.removed] for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: [(at, at + 600), (2 * at, 2 * at + 201)], 2: [(1, 601)], 3: [(1, 202)]}
+
+
 def test_first_copies_of_repeats_stay(docs):
     """Every string of 200 bytes is still there, and those next to no edge once."""
     texts = [(t or "").encode() for t in dict.fromkeys(odd_texts())]
@@ -235,6 +243,30 @@ def test_toxicity_on_held_out_texts(spark, docs, nothing):
     assert toxicity.score_toxicity(nothing, toxicity.fit_factorization_machine(nothing.selectExpr("text", "1 AS label"))).count() == 0
 
 
+def test_toxicity_of_pairs_that_only_count_together(spark):
+    """Made-up texts: each of the four marked words is as common in both classes, so
+    no sum of single weights can tell these apart."""
+    draw = random.Random(1)
+    rows = []
+    for i in range(1500):
+        first, second = draw.random() < 0.5, draw.random() < 0.5
+        text = f"{words(i, 8)} {'praise' if first else 'insult'} {words(-i, 4)} {'ourgroup' if second else 'theirs'}"
+        rows.append((i, text, int(first == second)))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit_factorization_machine(texts.where("doc_id < 1000"))
+    held = [(r.score >= 0.5) == bool(rows[r.doc_id][2]) for r in toxicity.score_toxicity(texts.where("doc_id >= 1000"), model).collect()]
+    assert sum(held) >= 0.95 * len(held)
+
+
+def test_quality_of_texts_with_equal_shapes(spark):
+    """Made-up texts that differ in one word of five letters."""
+    texts, labels = labelled_docs(spark, lambda t: t + " fffff")
+    texts = texts.join(labels, "doc_id").selectExpr("doc_id", "if(y = 1, text, concat(text, ' ggggg')) text", "y label")
+    model = quality.fit_quality(texts.where("doc_id < 300"))
+    scores = quality.score_quality(texts.where("doc_id >= 300"), model, output="p").collect()
+    assert all((r.p >= 0.5) == (r.label == 1) for r in scores)
+
+
 def test_quality_on_held_out_texts(spark, docs, nothing):
     texts, labels = labelled_docs(spark, lambda t: t.upper().replace(" ", "!! "))
     sample = labelled.labelled_sample(texts, labels, "y", max_rows=1000, keep=labels.doc_id < 300)
