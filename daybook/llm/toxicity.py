@@ -12,7 +12,7 @@ another one.  Those that tell the labels apart by themselves get larger inputs.
 
 from __future__ import annotations
 
-import itertools
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,26 +35,23 @@ LEAST_PASSES, MOST_PASSES = 2, 40
 WORD_CACHE_ENTRIES = 500_000
 
 
-def word_codes(word: bytes) -> tuple[int, ...]:
-    """Hashes of a word and of its first bytes."""
-    starts = (b"%d^%b" % (n, word[:n]) for n in BEGINNINGS if len(word) > n)
-    return tuple(zlib.crc32(x) % CODES for x in (word, *starts))
-
-
 class Terms(dict):
-    """Terms of texts, with the codes of each word kept by word."""
+    """Terms of texts; holds each word's hashes, its own and those of its first
+    bytes, as 32-bit integers."""
 
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= WORD_CACHE_ENTRIES:
             self.clear()
-        found = self[word] = word_codes(word)
+        codes = [zlib.crc32(word), *[zlib.crc32(word[:n], n) for n in BEGINNINGS if n < len(word)]]
+        found = self[word] = struct.pack(f"{len(codes)}I", *codes)
         return found
 
     def of_text(self, text: bytes) -> np.ndarray:
         words = lower_words(text)
-        codes, times = np.unique(np.fromiter(itertools.chain.from_iterable(map(self.__getitem__, words)), np.int64), return_counts=True)
-        size = len(TIMES) * CODES + min(len(words).bit_length(), LENGTH_CLASSES - 1)
-        return np.concatenate([*(level * CODES + codes[times >= least] for level, least in enumerate(TIMES)), [size]])
+        hashes = np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32)
+        codes, times = np.unique((hashes % np.uint32(CODES)).astype(np.int32), return_counts=True)
+        size = np.array([len(TIMES) * CODES + min(len(words).bit_length(), LENGTH_CLASSES - 1)], np.int32)
+        return np.concatenate([*(codes[times >= least] + np.int32(level * CODES) for level, least in enumerate(TIMES)), size])
 
 
 @dataclass
@@ -79,7 +76,7 @@ def _term_rows(sample: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = Terms()
         for batch in batches:
-            packed = [terms.of_text(t).astype(np.int32).tobytes() for t in utf8_texts(batch.column("text"))]
+            packed = [terms.of_text(t).tobytes() for t in utf8_texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(packed, pa.binary())], names=["label", "terms"])
 
     rows = sample.mapInArrow(find, "label int, terms binary").toArrow()  # bounded by the sample
