@@ -103,16 +103,17 @@ def check_layout(
     columns: Sequence[str],
     schema: T.StructType = S.BAR_SCHEMA,
     required: Sequence[str] = S.REQUIRED_BAR_COLUMNS,
+    source: str = "an object",
 ) -> None:
-    """Raise ``SchemaDriftError`` when a header names an unknown column, names
-    one twice, or lacks a required one."""
+    """Raise ``SchemaDriftError`` when the header of ``source`` names an unknown
+    column, names one twice, or lacks a required one."""
     known = set(schema.fieldNames())
     unknown = [c for c in columns if c not in known]
     missing = [c for c in required if c not in columns]
     repeated = sorted({c for c in columns if list(columns).count(c) > 1})
     if unknown or missing or repeated:
         raise SchemaDriftError(
-            f"header {list(columns)} does not fit the schema: unknown {unknown}, "
+            f"the header of {source}, {list(columns)}, does not fit the schema: unknown {unknown}, "
             f"missing {missing}, repeated {repeated}"
         )
 
@@ -193,7 +194,8 @@ def read_bar_objects(
     """Read the bar objects ``keys`` (relative to ``root``) as one table with
     ``schema`` plus ``source_key``, binding columns by header name.
 
-    ``renames`` maps the objects' own column names to the schema's.  Objects
+    ``renames`` maps the objects' own column names to the schema's, which then do
+    not count as names of the objects' columns themselves.  Objects
     without a header (empty objects) add nothing; no objects at all give an
     empty table with the schema.  A header that does not fit the schema raises
     ``SchemaDriftError``.
@@ -203,10 +205,11 @@ def read_bar_objects(
     target = work_dir(spark, "bar-headers")
     sniff_headers(spark, root, keys, sep, encoding).where(F.size("columns") > 0).write.parquet(target)
     headers = spark.read.parquet(target)
+    names = {default: f"{default} (under its default name)" for default in (renames or {}).values()} | dict(renames or {})
     scans = []
-    for row in headers.select("columns").distinct().collect():
-        columns = [(renames or {}).get(c, c) for c in row["columns"]]
-        check_layout(columns, schema, required)
+    for row in headers.groupBy("columns").agg(F.min("object_key").alias("example")).collect():
+        columns = [names.get(c, c) for c in row["columns"]]
+        check_layout(columns, schema, required, row["example"])
         alike = headers.where(F.col("columns") == F.array(*[F.lit(c) for c in row["columns"]]))
         scans.append(read_layout(spark, root, columns, alike, schema, sep, encoding))
     if not scans:
