@@ -27,7 +27,7 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-TABLES = ["bars", "bar_files", "process_ledger", "report_configs", "run_schedule"]
+TABLES = ["bars", "bar_files", "process_ledger", "report_configs", "report_files", "run_schedule"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
