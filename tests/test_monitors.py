@@ -78,3 +78,20 @@ def test_finished_sessions(spark, tmp_path, files):
     assert run() == want
     assert run() == want
     assert [tuple(r) for r in M.late_bars(spark.read.parquet(late)).collect()] == [(DAY, 1)]
+
+
+def test_sessions_of_many_instruments_share_their_state(spark, tmp_path):
+    # Made-up bars: 100 instruments with two sessions each; "9h" is no time of day.
+    landing, out, late, checkpoint = (str(tmp_path / x) for x in ("landing", "out", "late", "checkpoint"))
+    names = [f"I{i:03d}" for i in range(100)]
+    land(spark, landing, [[(n, DAY, t, i, at(0, 18)) for i, n in enumerate(names) for t in ("09:00", "09:29", "09:59", "9h")]])
+    sessions, side = M.start_sessions(stream(spark, landing, 1), out, late, checkpoint)
+    sessions.awaitTermination()
+    side.awaitTermination()
+    held = [p["stateOperators"][0]["numRowsTotal"] for p in sessions.recentProgress if p["stateOperators"]]
+    assert 0 < max(held) <= M.INSTRUMENT_GROUPS
+    land(spark, landing, [[(None, None, None, None, at(3))]], first=1)
+    for query in M.start_sessions(stream(spark, landing, 1), out, late, checkpoint):
+        query.awaitTermination()
+    want = [(n, DAY, *times, i * bars) for i, n in enumerate(names) for *times, bars in (("09:00", "09:29", 2, 2), ("09:59", "9h", 2, 2))]
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == want
