@@ -23,14 +23,18 @@ RULE_CROSSED_RANGE = "crossed_range"
 
 REDELIVERED_SUFFIX = "_redelivered"
 
+# Bars that one task compares when it looks for repeated rows.
+ROWS_PER_TASK = 500_000
+
 
 def bar_quality_audit(bars: DataFrame) -> DataFrame:
     """Defect counts of the raw bars per source date (the first ten characters
     of the object key).
 
     Repeated rows are counted by grouping on every column first (nulls and
-    NaNs compare equal); that pre-aggregation also carries the per-row defect
-    flags, so the bars are shuffled once.
+    NaNs compare equal).  Few rows repeat, so grouping them before the shuffle
+    would only hold a scan task's whole input in memory: the bars are dealt out
+    first, over as many tasks as their number asks for.
     """
     key_date = F.substring(S.SOURCE_KEY, 1, 10)
     sp = F.col(S.START_PRICE)
@@ -44,7 +48,9 @@ def bar_quality_audit(bars: DataFrame) -> DataFrame:
         "null_volume": F.col(S.TRADED_VOLUME).isNull(),
         "date_mismatch": F.col(S.DATE).isNotNull() & (F.col(S.DATE) != parse_iso_date(key_date)),
     }
-    distinct_rows = bars.groupBy(*bars.columns).agg(F.count(F.lit(1)).alias("_n"))
+    tasks = bars.count() // ROWS_PER_TASK + 1
+    dealt = bars.repartition(tasks, S.SOURCE_KEY, S.ISIN, S.DATE, S.TIME)
+    distinct_rows = dealt.groupBy(*bars.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_row = distinct_rows.select(
         key_date.alias("key_date"),
         F.col("_n"),

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import types as T
 
 from daybook import schemas as S
 from daybook.jobs.ledger import ledger_vs_reports_audit
+from daybook.operators import quality
 from daybook.operators.approx import sampled_daily_volume
 
 
@@ -34,3 +36,15 @@ def test_days_without_sampled_bars_keep_a_row(spark):
     rows = [("AA0000000001", dt.date(2024, 1, n), 5) for n in range(1, 31)]
     got = sampled_daily_volume(spark.createDataFrame(rows, "ISIN string, Date date, TradedVolume bigint"), fraction=0.01)
     assert got.count() == 30
+
+
+def test_quality_audit_deals_bars_out_by_their_number(spark, monkeypatch, capsys):
+    # Made-up bars: 20 different rows and one of them again.
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 3)
+    rows = [("AA0000000001", dt.date(2024, 1, 2), f"09:{m:02d}", 1.0, 1.0, 1.0, 1.0, 1, 1, "2024-01-02/a.csv",
+             dt.datetime(2024, 1, 2, 18)) for m in [*range(20), 0]]
+    bars = spark.createDataFrame(rows, T.StructType(S.SCANNED_BAR_SCHEMA.fields + [T.StructField(S.INGESTED_AT, T.TimestampNTZType())]))
+    audit = quality.bar_quality_audit(bars)
+    assert [(r["bar_rows"], r["repeats"]) for r in audit.collect()] == [(21, 1)]
+    audit.explain()
+    assert ", 8), REPARTITION_BY_NUM" in capsys.readouterr().out  # 21 bars, at most 3 for each task
