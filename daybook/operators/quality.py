@@ -48,7 +48,7 @@ def bar_quality_audit(bars: DataFrame) -> DataFrame:
         "null_volume": F.col(S.TRADED_VOLUME).isNull(),
         "date_mismatch": F.col(S.DATE).isNotNull() & (F.col(S.DATE) != parse_iso_date(key_date)),
     }
-    tasks = bars.count() // ROWS_PER_TASK + 1
+    tasks = max(bars.count() // ROWS_PER_TASK + 1, bars.sparkSession.sparkContext.defaultParallelism)
     dealt = bars.repartition(tasks, S.SOURCE_KEY, S.ISIN, S.DATE, S.TIME)
     distinct_rows = dealt.groupBy(*bars.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_row = distinct_rows.select(
