@@ -15,6 +15,7 @@ LONGEST_HELD = 40  # characters; longer words rarely come again
 # White space in Python's eyes that tokenizers treat as ordinary characters.
 SEPARATOR_CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 FIRST = "\x1f"  # marks the first word of a text, which no space precedes
+BREAK = "\x1e"  # marks a part that begins with white space
 # Plain letters that no other letter or mark follows, and the rest of the word.
 CORE = re.compile(r"\x1f?([A-Za-z]++)(?=[\x00-\x7F]|\Z)(.*)", re.DOTALL)
 
@@ -47,15 +48,23 @@ class TokenIds(dict):
             tokens = self.tokenizer.model.tokenize(letters if word[0] == FIRST else self.space_sign + letters)
             ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
             if rest:
-                ids += self.encode(rest) if rest[0].isspace() else self[FIRST + rest]
+                ids += self.after_break(rest) if rest[0].isspace() else self[FIRST + rest]
         else:
             ids = self.encode(word[1:] if word[:1] == FIRST else " " + word if self.keeps_space else word)
+        return self.hold(word, ids)
+
+    def hold(self, word: str, ids: bytes) -> bytes:
         if len(word) <= LONGEST_HELD:
             if len(self) >= self.words_held:
                 self.clear()
             self[word] = ids
         return ids
 
+    def after_break(self, rest: str) -> bytes:
+        """Ids of a part that begins with white space other than a separating space."""
+        ids = self.get(BREAK + rest)
+        return self.hold(BREAK + rest, self.encode(rest)) if ids is None else ids
+
     def of_text(self, text: str) -> bytes:
         """The same ids as those of the text encoded at once.
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from daybook.llm import common, periodic_runs, spelling, token_store
+from daybook.llm.token_ids import TokenIds
 
 SCHEMA = "doc_id long, text string, runs string, word string, start string, file string"
 
@@ -150,3 +151,13 @@ def test_hadoop_names_of_s3_are_accepted(tmp_path):
     files, path = common.file_system("s3a://bucket/archives?region=eu-west-1")
     assert (files.type_name, path) == ("s3", "bucket/archives")
     assert common.file_system(str(tmp_path))[1] == str(tmp_path)
+
+
+def test_words_that_begin_lines_are_encoded_once():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        known = TokenIds(f.read())
+    known.of_text("One line\nThe next")
+    encode, calls = known.encode, []
+    known.encode = lambda text: calls.append(text) or encode(text)
+    assert known.of_text("Another\nThe next") == encode("Another\nThe next")
+    assert not calls
