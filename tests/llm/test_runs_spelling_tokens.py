@@ -161,3 +161,15 @@ def test_words_that_begin_lines_are_encoded_once():
     known.encode = lambda text: calls.append(text) or encode(text)
     assert known.of_text("Another\nThe next") == encode("Another\nThe next")
     assert not calls
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_accented_words_share_ids_whatever_follows_them(name):
+    with open(tokenizer_file(name), encoding="utf-8") as f:
+        known = TokenIds(f.read())
+    known.of_text("a , a .")
+    encode, calls = known.encode, []
+    known.encode = lambda text: calls.append(text) or encode(text)
+    assert known.of_text("Une école, île. ÿ ß") == encode("Une école, île. ÿ ß")
+    assert set(calls) <= {",", "."}
+    assert known.of_text("e\u0301cole E\u0301 é\u0301 h\u0331") == encode("e\u0301cole E\u0301 é\u0301 h\u0331")
