@@ -71,7 +71,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
     Bytes of a character that a passage's end cuts through go with it.
     """
     removed = fresh_name(docs, "removed")
-    found = repeats.remove_repeats(docs, keep_first=True, spans=removed)
+    found = repeats.remove_repeats(docs, keep_first=True, spans=removed, kept=None)
     cut = found.withColumn("text", F.when(F.col(removed).isNull(), F.col("text")).otherwise(without_spans(F.col("text"), F.col(removed))))
     rest = cut.where(F.col(removed).isNull() | (F.trim("text") != ""))
     return rest.withColumn("n_chars", F.when(F.col(removed).isNull(), F.col("n_chars")).otherwise(F.length("text")).cast("long")).select(*docs.columns)

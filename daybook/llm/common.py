@@ -4,6 +4,7 @@ the definition of a word."""
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -56,6 +57,14 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices, so that a task holds few texts as Python objects
+    and hands few back at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def utf8_texts(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow string column as UTF-8 bytes, null as empty."""
     return pc.fill_null(column.cast(pa.binary()), b"").to_pylist()

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.common import lower_words, saved, utf8_texts
+from daybook.llm.common import lower_words, saved, small_batches, utf8_texts
 from daybook.llm.components import connected_components
 
 MINIMA = 128
@@ -115,7 +115,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, keys, bands, bits, parities = [], [], [], [], []
             for text in utf8_texts(batch.column("text")):
                 found = shingle_set(text, words, hashes)
@@ -147,7 +147,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [shingle_set(t, words, hashes).tobytes() for t in utf8_texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], names=["id", "shingles"])
 
@@ -155,7 +155,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     full = saved(texts.select("id", "text").mapInArrow(sets, f"id {kind}, shingles binary").dropDuplicates(["id"]), "near-sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keep = []
             for x, y in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)

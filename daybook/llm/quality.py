@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from daybook.llm.common import utf8_texts
+from daybook.llm.common import small_batches, utf8_texts
 
 BUCKETS = 1 << 18
 WORD_CACHE_ENTRIES = 500_000
@@ -102,7 +102,7 @@ def fit_quality(sample: DataFrame, *, longest: int = 3, cost: float = 1.0, epoch
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes = Shapes()
-        for batch in batches:
+        for batch in small_batches(batches):
             packed = [shapes.ngrams(t, longest).astype(np.int32).tobytes() for t in utf8_texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(packed, pa.binary())], names=["label", "grams"])
 
@@ -136,7 +136,7 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text_column: str = "t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes, fitted = Shapes(), weights.value
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = [fitted.score(shapes.ngrams(t, fitted.longest)) for t in utf8_texts(batch.column(at))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=names)
 

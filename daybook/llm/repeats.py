@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.llm.common import fresh_name, saved, utf8_texts
+from daybook.llm.common import fresh_name, saved, small_batches, utf8_texts
 
 GRAM = 48
 SEGMENT = 1 << 19  # starts ranked at once, about 80 bytes each
@@ -95,7 +95,7 @@ def _first_ranges(docs: DataFrame, length: int) -> DataFrame:
     """Ranges of starts that share an anchor, of all texts."""
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for key, text in zip(batch.column("key").to_pylist(), utf8_texts(batch.column("text"))):
                 for at in range(0, len(text) - length + 1, SEGMENT):
                     data = np.frombuffer(text, np.uint8, min(len(text) - at, SEGMENT + length - 1), at)
@@ -137,7 +137,7 @@ def _shorter_ranges(undecided: DataFrame, docs: DataFrame, length: int, width: i
                       _named(ranks, start[first], start[last], anchor[own]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ranges = batch.column("ranges")
             flat, offsets = ranges.flatten(), np.concatenate([[0], np.cumsum(np.asarray(ranges.value_lengths()))])
             fields = [np.asarray(flat.field(i)) for i in range(4)]
@@ -200,7 +200,7 @@ def document_key(id_column: str, text_column: str) -> Column:
 
 
 def remove_repeats(docs: DataFrame, *, min_bytes: int = 200, keep_first: bool = False, id_column: str = "doc_id", text_column: str = "text",
-                   spans: str = "removed", kept: str = "kept") -> DataFrame:
+                   spans: str = "removed", kept: str | None = "kept") -> DataFrame:
     """``docs`` with the byte ``spans`` that repeat and the ``kept`` other bytes.
 
     A byte is removed when a string of ``min_bytes`` (at least 48) bytes covers
@@ -208,7 +208,8 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 200, keep_first: bool =
     ``keep_first`` one copy of each such string stays.  Null
     texts are empty; shorter ones are kept whole.  Rows that are equal in id and
     text repeat each other.  Should ``docs`` have columns of the output's
-    names, the new ones get underscores added.
+    names, the new ones get underscores added.  Without a name for ``kept`` only
+    the spans are added, and texts are not read again to cut them.
     """
     if min_bytes < GRAM:
         raise ValueError(f"min_bytes must be at least {GRAM}")
@@ -218,16 +219,18 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 200, keep_first: bool =
         more, undecided = _compare(_shorter_ranges(undecided, keyed, min_bytes, width), keep_first)
         repeated = repeated.union(more)
     found = _spans(repeated, min_bytes)
-    key, spans, kept = (fresh_name(docs, n) for n in ("repeat_key", spans, kept))
+    key, spans = (fresh_name(docs, n) for n in ("repeat_key", spans))
     found = found.select(F.col("key").alias(key), F.col("spans").alias(spans))
     total = found.agg(F.coalesce(F.sum(F.size(spans)), F.lit(0))).first()[0]
     joined = docs.withColumn(key, document_key(id_column, text_column)).join(
         F.broadcast(found) if total <= SEND_ROWS else found, key, "left").drop(key)
-    schema = T.StructType([*joined.schema.fields, T.StructField(kept, T.BinaryType())])
+    if kept is None:
+        return joined
+    schema = T.StructType([*joined.schema.fields, T.StructField(fresh_name(docs, kept), T.BinaryType())])
     names, at = schema.names, docs.columns.index(text_column)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rest = []
             for text, removed in zip(utf8_texts(batch.column(at)), batch.column(len(names) - 2).to_pylist()):
                 edges = [0, *(x for s in removed or () for x in (s["start"], s["end"])), len(text)]

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -92,6 +93,20 @@ def test_first_copies_of_repeats_stay(docs):
     assert sum(map(len, kept)) < sum(map(len, texts))
 
 
+def test_spans_alone_equal_those_with_kept_bytes(docs):
+    spans = repeats.remove_repeats(docs, spans="spans", kept=None)
+    assert spans.columns == [*docs.columns, "spans"]
+    whole = repeats.remove_repeats(docs, spans="spans").drop("kept")
+    assert sorted(map(str, spans.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_tasks_hand_back_few_rows_at_once():
+    rows = pa.RecordBatch.from_pydict({"n": list(range(1201))})
+    parts = list(common.small_batches([rows, rows.slice(0, 0)], 500))
+    assert [len(p) for p in parts] == [500, 500, 201]
+    assert pa.Table.from_batches(parts)["n"].to_pylist() == list(range(1201))
+
+
 def test_cut_passages_leave_whole_characters(spark):
     """Made-up texts: the bytes next to the passage are equal in both, those of
     the whole characters are not."""
