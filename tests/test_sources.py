@@ -84,6 +84,18 @@ def test_reordered_header_is_bound_by_name(spark, tmp_path):
         "AA0000000009", 1.0, 1.2, 0.9, 1.1, 7)
 
 
+def test_columns_added_at_the_end_share_one_scan(spark, tmp_path, capsys):
+    r = str(tmp_path / "b")
+    # Made-up rows; the second has one field more than its header.
+    put(r, "2024-01-01/old.csv", HEADER + "\nA,2024-01-01,08:00,1,1,1,1,1\nB,2024-01-01,08:00,1,1,1,1,1,99\n")
+    put(r, "2024-01-02/new.csv", HEADER + ",TradeCount\nC,2024-01-02,08:00,1,1,1,1,1,7\n")
+    bars = read_bar_objects(spark, r, ["2024-01-01/old.csv", "2024-01-02/new.csv"])
+    bars.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
+    assert sorted((x.ISIN, x.TradeCount, x.source_key) for x in bars.collect()) == [
+        ("A", None, "2024-01-01/old.csv"), ("B", None, "2024-01-01/old.csv"), ("C", 7, "2024-01-02/new.csv")]
+
+
 def test_unknown_or_missing_columns_fail(spark, tmp_path):
     r = str(tmp_path / "b")
     put(r, "2024-01-01/x.csv", HEADER + ",Surprise\nA,2024-01-01,08:00,1,1,1,1,1,1\n")
